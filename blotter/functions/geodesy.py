@@ -71,19 +71,23 @@ def curvature_radius(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
 
     Euler's formula at the mid-latitude: 1/R = cos^2(az)/M + sin^2(az)/N, with
     M and N the meridian and prime-vertical radii and az the direction of
-    travel.
+    travel. With M = q N, the step's north and east parts M dphi and
+    N cos(phi) dlam give R = N (q^2 A + B) / (q A + B), A = dphi^2 and
+    B = cos^2(phi) dlam^2. Written so each part appears once or twice: the
+    expression tree stays small enough to map over station arrays.
     """
     phi_m = F.radians((lat1 + lat2) / 2.0)
     s = F.sin(phi_m)
     w2 = F.lit(1.0) - F.lit(WGS84_E2) * s * s
     n = F.lit(WGS84_A_KM) / F.sqrt(w2)
-    m = F.lit(WGS84_A_KM * (1 - WGS84_E2)) / (w2 * F.sqrt(w2))
-    north = m * F.radians(lat2 - lat1)
-    east = n * F.cos(phi_m) * F.radians(lon2 - lon1)
-    h2 = north * north + east * east
-    # cos^2(az) = north^2 / h2; a zero-length step has no direction, use N.
-    inv = F.when(h2 > 0, (north * north / m + east * east / n) / h2).otherwise(F.lit(1.0) / n)
-    return F.lit(1.0) / inv
+    q = F.lit(1.0 - WGS84_E2) / w2
+    dphi = F.radians(lat2 - lat1)
+    east = F.cos(phi_m) * F.radians(lon2 - lon1)
+    qa = q * (dphi * dphi)
+    b = east * east
+    den = qa + b
+    # A zero-length step has no direction; use N.
+    return F.when(den > 0, n * (q * qa + b) / den).otherwise(n)
 
 
 def arc_from_chord(chord2: Column, radius: Column) -> Column:

@@ -83,12 +83,13 @@ def geodesic_of(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     phi_m = f"radians(({lat1} + {lat2}) / 2.0)"
     w2 = f"(1.0 - {WGS84_E2!r} * sin({phi_m}) * sin({phi_m}))"
     n = f"({WGS84_A_KM!r} / sqrt({w2}))"
-    m = f"({WGS84_A_KM * (1 - WGS84_E2)!r} / ({w2} * sqrt({w2})))"
-    north = f"({m} * radians({lat2} - {lat1}))"
-    east = f"({n} * cos({phi_m}) * radians({lon2} - {lon1}))"
-    h2 = f"({north} * {north} + {east} * {east})"
-    inv = f"(CASE WHEN {h2} > 0 THEN ({north} * {north} / {m} + {east} * {east} / {n}) / {h2} ELSE 1.0 / {n} END)"
-    radius = f"(1.0 / {inv})"
+    q = f"({1.0 - WGS84_E2!r} / {w2})"
+    dphi = f"radians({lat2} - {lat1})"
+    east = f"(cos({phi_m}) * radians({lon2} - {lon1}))"
+    qa = f"({q} * ({dphi} * {dphi}))"
+    b = f"({east} * {east})"
+    den = f"({qa} + {b})"
+    radius = f"(CASE WHEN {den} > 0 THEN {n} * ({q} * {qa} + {b}) / {den} ELSE {n} END)"
     return f"(2.0 * {radius} * asin(least(1.0, sqrt({chord2}) / (2.0 * {radius}))))"
 
 

@@ -114,6 +114,16 @@ def with_station_distances(
     return staged.withColumn(out, F.transform(arr, measure)).drop("_px", "_py", "_pz", "_site_arr")
 
 
+def explode_kept(df: DataFrame, array: Column, alias: str, *keep: str | Column) -> DataFrame:
+    """One row per array element (none for an empty or NULL array).
+
+    ``explode`` would make the optimizer infer ``size(array) > 0`` and push a
+    copy of the whole array expression (the station search) into the scan
+    filter; ``explode_outer`` followed by a filter on the element stays put.
+    """
+    return df.select(*keep, F.explode_outer(array).alias(alias)).filter(F.col(alias).isNotNull())
+
+
 def nearest_of(distances: Column) -> tuple[Column, Column]:
     """(smallest distance, stations at that distance) of a station-distance array."""
     best = F.array_min(F.transform(distances, lambda s: s["distance_km"]))
@@ -135,7 +145,7 @@ def nearest_stations(
     measured = with_station_distances(facts, stations, lat, lon, "_sites", max_sites)
     _, ties = nearest_of(F.col("_sites"))
     return (
-        measured.withColumn("_near", F.explode(ties))
+        explode_kept(measured, ties, "_near", *facts.columns)
         .select(
             *facts.columns,
             F.col("_near.prec").alias("prec"),
@@ -155,7 +165,7 @@ def all_station_pairs(
     """One row per (row, station) pair with its distance: adds prec, division, distance_km."""
     measured = with_station_distances(facts, stations, lat, lon, "_sites", max_sites)
     return (
-        measured.withColumn("_pair", F.explode("_sites"))
+        explode_kept(measured, F.col("_sites"), "_pair", *facts.columns)
         .select(
             *facts.columns,
             F.col("_pair.prec").alias("prec"),

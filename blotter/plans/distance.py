@@ -22,6 +22,7 @@ from blotter.operators.joins import check_strategy
 from blotter.operators.sites import (
     all_station_pairs as _all_pairs,
     assign_stations,
+    explode_kept,
     nearest_of,
     with_station_distances,
 )
@@ -149,10 +150,10 @@ def nearest_pairs(curated: DataFrame, stations: DataFrame) -> DataFrame:
     """
     rows = _row_nearest(curated, stations).select("dr_no", "year", "row_km", "ties")
     per_number = rows.groupBy("dr_no").agg(F.min("row_km").alias("number_km"))
-    kept = rows.join(per_number, "dr_no", "inner").filter(F.col("row_km") == F.col("number_km"))
-    return kept.select(
-        "dr_no", "year", F.explode("ties").alias("_s")
-    ).select(
+    # Null-safe equality implies no not-null constraint, so the optimizer does
+    # not push a copy of the whole station search down into the scan filter.
+    kept = rows.join(per_number, "dr_no", "inner").filter(F.col("row_km").eqNullSafe(F.col("number_km")))
+    return explode_kept(kept, F.col("ties"), "_s", "dr_no", "year").select(
         "dr_no", "year",
         F.col("_s.prec").alias("prec"), F.col("_s.division").alias("division"),
         F.col("_s.distance_km").alias("distance_km"),
@@ -193,9 +194,7 @@ def nearest_vs_assigned_by_division(curated: DataFrame, stations: DataFrame) ->
     """
     rows = _row_nearest(curated, stations).withColumn("_area_no", strict_int("area"))
     own = F.filter(F.col("_sites"), lambda s: s["prec"] == F.col("_area_no"))
-    assigned = rows.select(
-        "row_km", "ties", "_area_no", F.explode(own).alias("_own")
-    )
+    assigned = explode_kept(rows, own, "_own", "row_km", "ties", "_area_no")
     elsewhere = ~F.exists(F.col("ties"), lambda s: s["prec"] == F.col("_area_no"))
     return assigned.groupBy(F.col("_own.division").alias("division")).agg(
         F.count(F.lit(1)).alias("reports"),
