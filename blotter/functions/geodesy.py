@@ -21,6 +21,8 @@ outside [-90, 90] gives a NULL distance.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -32,6 +34,10 @@ WGS84_A_KM = 6378.137
 WGS84_F = 1 / 298.257223563
 WGS84_B_KM = WGS84_A_KM * (1 - WGS84_F)
 WGS84_E2 = WGS84_F * (2 - WGS84_F)
+# Extremes of the ellipsoid's radius of curvature: the meridian radius at the
+# equator and the prime-vertical radius at the poles.
+MIN_CURVATURE_KM = WGS84_A_KM * (1 - WGS84_E2)
+MAX_CURVATURE_KM = WGS84_A_KM / math.sqrt(1 - WGS84_E2)
 
 # Vincenty's iteration: convergence threshold on the longitude term (radians)
 # and the iteration cap.
@@ -96,6 +102,13 @@ def arc_from_chord(chord2: Column, radius: Column) -> Column:
     return F.lit(2.0) * radius * F.asin(F.least(F.lit(1.0), c / (F.lit(2.0) * radius)))
 
 
+def distance_from_chord(chord2: Column, lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Closed-form distance from the squared chord between the two points."""
+    dist = arc_from_chord(chord2, curvature_radius(lat1, lon1, lat2, lon2))
+    ok = valid_latitude(lat1) & valid_latitude(lat2) & lon1.isNotNull() & lon2.isNotNull()
+    return F.when(ok, dist)
+
+
 def distance_from_ecef(
     p: tuple[Column, Column, Column],
     q: tuple[Column, Column, Column],
@@ -110,9 +123,19 @@ def distance_from_ecef(
     many others; :func:`geodesic_km` is this with both computed inline, so the
     two give identical values.
     """
-    dist = arc_from_chord(chord_squared(p, q), curvature_radius(lat1, lon1, lat2, lon2))
-    ok = valid_latitude(lat1) & valid_latitude(lat2) & lon1.isNotNull() & lon2.isNotNull()
-    return F.when(ok, dist)
+    return distance_from_chord(chord_squared(p, q), lat1, lon1, lat2, lon2)
+
+
+def chord_bound(chord2_min: Column) -> Column:
+    """Squared chord beyond which a point cannot be as near as the chord-nearest one.
+
+    Distance is at least the chord, and at most the arc over the chord on the
+    sphere of the smallest curvature radius. A point whose chord exceeds the
+    nearest chord's largest possible arc is therefore strictly farther; the
+    small margin covers rounding.
+    """
+    arc_max = arc_from_chord(chord2_min, F.lit(MIN_CURVATURE_KM)) * F.lit(1.0 + 1e-9)
+    return arc_max * arc_max
 
 
 def geodesic_km(
@@ -222,5 +245,6 @@ def dms(degrees: float, minutes: float, seconds: float, negative: bool = False)
 
 __all__ = [
     "WGS84_A_KM", "WGS84_F", "geodesic_km", "vincenty_km", "vincenty_inverse_np",
-    "ecef", "chord_squared", "arc_from_chord", "curvature_radius", "dms",
+    "ecef", "chord_squared", "arc_from_chord", "curvature_radius", "dms", "chord_bound",
+    "distance_from_chord", "distance_from_ecef", "MIN_CURVATURE_KM", "MAX_CURVATURE_KM",
 ]

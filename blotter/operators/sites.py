@@ -1,13 +1,14 @@
 """Matching incidents to police stations.
 
 ``assign_stations`` is the equi-join of an incident's area to the station of
-the same number. ``with_station_distances`` measures every station from each
+the same number. ``with_station_chords`` measures every station from each
 incident without a join: the station table, after a check that it is small,
 travels to the executors once as a scalar-subquery array, and each incident
 row maps over it with higher-order functions. No incident row is shuffled and
 no (incident, station) pair becomes a row unless the caller asks for all
 pairs. ``nearest_stations`` keeps, per row, the stations at the smallest
-distance (all ties).
+distance (all ties): it ranks stations by the cheap straight chord, then
+measures only those whose chord is within a proven bound of the shortest.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geodesy import distance_from_ecef, ecef
+from blotter.functions.geodesy import chord_bound, chord_squared, distance_from_chord, ecef
 from blotter.functions.parsing import decimal, strict_int
 from blotter.operators.joins import with_strategy
 
@@ -59,59 +60,117 @@ def assign_stations(
 
 
 def check_site_count(stations: DataFrame, limit: int = MAX_BROADCAST_SITES) -> None:
-    """Raise :class:`SiteTableTooLarge` when the station table exceeds ``limit`` rows.
+    """Raise :class:`SiteTableTooLarge` now when the station table exceeds ``limit`` rows.
 
-    Reads at most ``limit + 1`` rows of the station table.
+    Reads at most ``limit + 1`` rows. The station searches below also enforce
+    the bound lazily, inside the query; this eager form is for callers that
+    want to fail before planning.
     """
     if stations.limit(limit + 1).count() > limit:
-        raise SiteTableTooLarge(
-            f"station table has more than {limit} rows; it is shipped to every "
-            "executor and must stay a small dimension"
-        )
+        raise SiteTableTooLarge(f"station table has more than {limit} rows")
+
 
+def _site_array(stations: DataFrame, limit: int = MAX_BROADCAST_SITES) -> Column:
+    """All stations as one sorted array: a scalar subquery, evaluated once.
 
-def _site_array(stations: DataFrame) -> Column:
-    """All stations as one sorted array (a scalar subquery, evaluated once)."""
-    sites = prepare_stations(stations)
+    At most ``limit + 1`` rows are read into it; with more than ``limit``
+    stations the query fails instead of shipping an unbounded array to every
+    executor.
+    """
+    sites = prepare_stations(stations).limit(limit + 1)
     ex, ey, ez = ecef(F.col("station_lat"), F.col("station_lon"))
     packed = F.struct(
         F.col("prec"), F.col("division"), F.col("station_lat"), F.col("station_lon"),
         ex.alias("ex"), ey.alias("ey"), ez.alias("ez"),
     )
-    return sites.agg(F.sort_array(F.collect_list(packed)).alias("sites")).scalar()
+    array = F.when(
+        F.count(F.lit(1)) <= F.lit(limit), F.sort_array(F.collect_list(packed))
+    ).otherwise(F.raise_error(F.lit(f"station table has more than {limit} rows")))
+    return sites.agg(array.alias("sites")).scalar()
+
+
+def _staged(facts: DataFrame, stations: DataFrame, lat: str, lon: str, max_sites: int) -> DataFrame:
+    """Facts with their point's Cartesian coordinates and the station array."""
+    px, py, pz = ecef(F.col(lat), F.col(lon))
+    # The array is projected into a column first: a subquery may not sit
+    # inside a higher-order function.
+    return facts.withColumns({"_px": px, "_py": py, "_pz": pz, "_site_arr": _site_array(stations, max_sites)})
+
+
+_STAGING = ("_px", "_py", "_pz", "_site_arr")
+
 
+def _point() -> tuple[Column, Column, Column]:
+    return F.col("_px"), F.col("_py"), F.col("_pz")
 
-def with_station_distances(
+
+def with_station_chords(
     facts: DataFrame,
     stations: DataFrame,
     lat: str = "lat",
     lon: str = "lon",
-    out: str = "station_km",
+    out: str = "station_chords",
     max_sites: int = MAX_BROADCAST_SITES,
 ) -> DataFrame:
-    """Add ``out``: an array of (prec, division, distance_km), one per station.
+    """Add ``out``: per station (prec, division, station point, squared chord ``c2``).
 
-    Runs one small job to check the station table's size, then plans no join
+    The chord is a handful of arithmetic operations per station, cheap enough
+    to evaluate for every station in a higher-order function. Plans no join
     and no shuffle of ``facts``.
     """
-    check_site_count(stations, max_sites)
-    px, py, pz = ecef(F.col(lat), F.col(lon))
-    # The array is projected into a column first: a subquery may not sit
-    # inside a higher-order function.
-    staged = facts.withColumns({"_px": px, "_py": py, "_pz": pz, "_site_arr": _site_array(stations)})
-    arr = F.col("_site_arr")
-    p = (F.col("_px"), F.col("_py"), F.col("_pz"))
-
-    def measure(s: Column) -> Column:
-        d = distance_from_ecef(
-            p, (s["ex"], s["ey"], s["ez"]),
-            F.col(lat), F.col(lon), s["station_lat"], s["station_lon"],
-        )
+    staged = _staged(facts, stations, lat, lon, max_sites)
+
+    def chord(s: Column) -> Column:
         return F.struct(
-            s["prec"].alias("prec"), s["division"].alias("division"), d.alias("distance_km")
+            s["prec"].alias("prec"), s["division"].alias("division"),
+            s["station_lat"].alias("station_lat"), s["station_lon"].alias("station_lon"),
+            chord_squared(_point(), (s["ex"], s["ey"], s["ez"])).alias("c2"),
         )
 
-    return staged.withColumn(out, F.transform(arr, measure)).drop("_px", "_py", "_pz", "_site_arr")
+    return staged.withColumn(out, F.transform(F.col("_site_arr"), chord)).drop(*_STAGING)
+
+
+def measured(chords: Column, lat: Column, lon: Column) -> Column:
+    """(prec, division, distance_km) for each element of a chord array."""
+    return F.transform(chords, lambda s: F.struct(
+        s["prec"].alias("prec"), s["division"].alias("division"),
+        distance_from_chord(s["c2"], lat, lon, s["station_lat"], s["station_lon"]).alias("distance_km"),
+    ))
+
+
+def nearest_candidates(chords: Column, lat: Column, lon: Column) -> Column:
+    """Measured stations that may be nearest: those within the chord bound.
+
+    Only these (normally one) get the full distance; every station at the
+    smallest distance is among them (see :func:`chord_bound`).
+    """
+    bound = chord_bound(F.array_min(F.transform(chords, lambda s: s["c2"])))
+    return measured(F.filter(chords, lambda s: s["c2"] <= bound), lat, lon)
+
+
+def nearest_of(candidates: Column) -> tuple[Column, Column]:
+    """(smallest distance, stations at that distance) of a measured array."""
+    best = F.array_min(F.transform(candidates, lambda s: s["distance_km"]))
+    return best, F.filter(candidates, lambda s: s["distance_km"] == best)
+
+
+def with_nearest(
+    facts: DataFrame,
+    stations: DataFrame,
+    lat: str = "lat",
+    lon: str = "lon",
+    max_sites: int = MAX_BROADCAST_SITES,
+    keep_chords: bool = False,
+) -> DataFrame:
+    """Add ``near_km`` (smallest station distance) and ``near`` (stations at it).
+
+    With ``keep_chords`` the per-station chord array stays as ``_chords``.
+    """
+    chords = with_station_chords(facts, stations, lat, lon, "_chords", max_sites)
+    cands = chords.withColumn("_cands", nearest_candidates(F.col("_chords"), F.col(lat), F.col(lon)))
+    best, ties = nearest_of(F.col("_cands"))
+    out = cands.withColumns({"near_km": best, "near": ties}).drop("_cands")
+    return out if keep_chords else out.drop("_chords")
 
 
 def explode_kept(df: DataFrame, array: Column, alias: str, *keep: str | Column) -> DataFrame:
@@ -124,12 +183,6 @@ def explode_kept(df: DataFrame, array: Column, alias: str, *keep: str | Column)
     return df.select(*keep, F.explode_outer(array).alias(alias)).filter(F.col(alias).isNotNull())
 
 
-def nearest_of(distances: Column) -> tuple[Column, Column]:
-    """(smallest distance, stations at that distance) of a station-distance array."""
-    best = F.array_min(F.transform(distances, lambda s: s["distance_km"]))
-    return best, F.filter(distances, lambda s: s["distance_km"] == best)
-
-
 def nearest_stations(
     facts: DataFrame,
     stations: DataFrame,
@@ -142,16 +195,12 @@ def nearest_stations(
     A row with k tied stations yields k rows; a row without a valid point, or
     an empty station table, yields none.
     """
-    measured = with_station_distances(facts, stations, lat, lon, "_sites", max_sites)
-    _, ties = nearest_of(F.col("_sites"))
-    return (
-        explode_kept(measured, ties, "_near", *facts.columns)
-        .select(
-            *facts.columns,
-            F.col("_near.prec").alias("prec"),
-            F.col("_near.division").alias("division"),
-            F.col("_near.distance_km").alias("distance_km"),
-        )
+    near = with_nearest(facts, stations, lat, lon, max_sites)
+    return explode_kept(near, F.col("near"), "_near", *facts.columns).select(
+        *facts.columns,
+        F.col("_near.prec").alias("prec"),
+        F.col("_near.division").alias("division"),
+        F.col("_near.distance_km").alias("distance_km"),
     )
 
 
@@ -162,14 +211,19 @@ def all_station_pairs(
     lon: str = "lon",
     max_sites: int = MAX_BROADCAST_SITES,
 ) -> DataFrame:
-    """One row per (row, station) pair with its distance: adds prec, division, distance_km."""
-    measured = with_station_distances(facts, stations, lat, lon, "_sites", max_sites)
-    return (
-        explode_kept(measured, F.col("_sites"), "_pair", *facts.columns)
-        .select(
-            *facts.columns,
-            F.col("_pair.prec").alias("prec"),
-            F.col("_pair.division").alias("division"),
-            F.col("_pair.distance_km").alias("distance_km"),
-        )
+    """One row per (row, station) pair with its distance: adds prec, division, distance_km.
+
+    The station array is exploded first, so the distance of each pair is an
+    ordinary column expression inside whole-stage code generation.
+    """
+    staged = _staged(facts, stations, lat, lon, max_sites)
+    pairs = explode_kept(staged, F.col("_site_arr"), "_s", *facts.columns, "_px", "_py", "_pz")
+    s = F.col("_s")
+    dist = distance_from_chord(
+        chord_squared(_point(), (s["ex"], s["ey"], s["ez"])),
+        F.col(lat), F.col(lon), s["station_lat"], s["station_lon"],
+    )
+    return pairs.select(
+        *facts.columns,
+        s["prec"].alias("prec"), s["division"].alias("division"), dist.alias("distance_km"),
     )

@@ -23,8 +23,8 @@ from blotter.operators.sites import (
     all_station_pairs as _all_pairs,
     assign_stations,
     explode_kept,
-    nearest_of,
-    with_station_distances,
+    measured,
+    with_nearest,
 )
 from blotter.plans.curate import firearm_points
 
@@ -134,12 +134,11 @@ def station_pairs(curated: DataFrame, stations: DataFrame) -> DataFrame:
     return _all_pairs(facts, stations).select("dr_no", "prec", "division", "distance_km")
 
 
-def _row_nearest(curated: DataFrame, stations: DataFrame) -> DataFrame:
+def _row_nearest(curated: DataFrame, stations: DataFrame, keep_chords: bool = False) -> DataFrame:
     """Firearm rows with ``row_km`` (nearest distance) and ``ties`` (stations at it)."""
     facts = firearm_points(curated).select("dr_no", "area", "lat", "lon", "year")
-    measured = with_station_distances(facts, stations, out="_sites")
-    best, ties = nearest_of(F.col("_sites"))
-    return measured.withColumns({"row_km": best, "ties": ties})
+    near = with_nearest(facts, stations, keep_chords=keep_chords)
+    return near.withColumnsRenamed({"near_km": "row_km", "near": "ties"})
 
 
 def nearest_pairs(curated: DataFrame, stations: DataFrame) -> DataFrame:
@@ -192,8 +191,9 @@ def nearest_vs_assigned_by_division(curated: DataFrame, stations: DataFrame) ->
     Assigned and nearest distances come from the same station array, so the
     gap is exactly zero where the assigned station is among the nearest.
     """
-    rows = _row_nearest(curated, stations).withColumn("_area_no", strict_int("area"))
-    own = F.filter(F.col("_sites"), lambda s: s["prec"] == F.col("_area_no"))
+    rows = _row_nearest(curated, stations, keep_chords=True).withColumn("_area_no", strict_int("area"))
+    own = measured(F.filter(F.col("_chords"), lambda s: s["prec"] == F.col("_area_no")),
+                   F.col("lat"), F.col("lon"))
     assigned = explode_kept(rows, own, "_own", "row_km", "ties", "_area_no")
     elsewhere = ~F.exists(F.col("ties"), lambda s: s["prec"] == F.col("_area_no"))
     return assigned.groupBy(F.col("_own.division").alias("division")).agg(

@@ -83,7 +83,11 @@ def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> bool:
         return False
 
     def key(r):
-        return tuple((x is None, round(x, 6) if isinstance(x, float) else str(x)) for x in r)
+        # Floats are coarsely rounded so tiny differences cannot reorder rows.
+        return tuple(
+            (2, round(x, 3), "") if isinstance(x, float) else (1, 0.0, "") if x is None else (0, 0.0, str(x))
+            for x in r
+        )
 
     for x, y in zip(sorted(a, key=key), sorted(b, key=key)):
         if len(x) != len(y):

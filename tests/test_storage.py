@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.sites import SiteTableTooLarge, nearest_stations, with_station_distances
+from blotter.operators.sites import (
+    SiteTableTooLarge, check_site_count, nearest_stations, with_station_chords,
+)
 from blotter.plans import storage
 from blotter.plans.curate import curate_reports, curated_reports
 from blotter.schema import RAW_REPORT_SCHEMA, REPORT_COLUMNS
@@ -87,4 +89,6 @@ def test_station_ties_empty_table_and_size_bound(spark):
     assert sorted(r[3] for r in got) == [1, 2] and all(r[0] == "a" for r in got)
     assert nearest_stations(facts, st.limit(0)).count() == 0
     with pytest.raises(SiteTableTooLarge):
-        with_station_distances(facts, st, max_sites=2)
+        check_site_count(st, 2)
+    with pytest.raises(Exception, match="more than 2 rows"):
+        with_station_chords(facts, st, max_sites=2).collect()
