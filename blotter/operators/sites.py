@@ -13,10 +13,14 @@ measures only those whose chord is within a proven bound of the shortest.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geodesy import chord_bound, chord_squared, distance_from_chord, ecef
+from blotter.functions.geodesy import (
+    MIN_CURVATURE_KM, WGS84_A_KM, chord_bound, chord_squared, distance_from_chord, ecef,
+)
 from blotter.functions.parsing import decimal, strict_int
 from blotter.operators.joins import with_strategy
 
@@ -193,8 +197,12 @@ def nearest_stations(
     """Per row, every station at the smallest distance: adds prec, division, distance_km.
 
     A row with k tied stations yields k rows; a row without a valid point, or
-    an empty station table, yields none.
+    an empty station table, yields none. Station tables of up to
+    ``max_sites`` rows are shipped as one array (one small job checks the
+    size); larger ones are searched with :func:`nearest_by_grid`.
     """
+    if stations.limit(max_sites + 1).count() > max_sites:
+        return nearest_by_grid(facts, stations, lat, lon)
     near = with_nearest(facts, stations, lat, lon, max_sites)
     return explode_kept(near, F.col("near"), "_near", *facts.columns).select(
         *facts.columns,
@@ -227,3 +235,108 @@ def all_station_pairs(
         *facts.columns,
         s["prec"].alias("prec"), s["division"].alias("division"), dist.alias("distance_km"),
     )
+
+
+def _outside_bound(lat: Column, ring: int, cell_deg: float) -> Column:
+    """Lower bound (km) on the distance from a point to any station outside its ring.
+
+    The ring is the block of cells within ``ring`` cells of the point's cell,
+    so an outside station differs by at least ``ring * cell_deg`` degrees in
+    latitude (the meridian arc is then at least that angle on the smallest
+    meridian radius) or in longitude (the chord is then at least the chord of
+    that angle on the smallest parallel the station can lie on). Near the
+    date line the longitude bound is dropped.
+    """
+    reach = ring * cell_deg
+    lat_km = F.lit(math.radians(reach) * MIN_CURVATURE_KM)
+    far_lat = F.least(F.lit(90.0), F.abs(lat) + F.lit((ring + 1) * cell_deg))
+    lon_km = F.lit(2.0 * WGS84_A_KM * math.sin(math.radians(min(reach, 180.0)) / 2)) * F.cos(F.radians(far_lat))
+    return F.least(lat_km, lon_km)
+
+
+def nearest_by_grid(
+    facts: DataFrame,
+    stations: DataFrame,
+    lat: str = "lat",
+    lon: str = "lon",
+    cell_deg: float = 0.05,
+    max_rounds: int = 32,
+) -> DataFrame:
+    """Exact nearest stations (all ties) for station tables too large to ship.
+
+    Works on the distinct points of ``facts``: stations are bucketed into
+    grid cells of ``cell_deg`` degrees, each unsettled point probes the cells
+    within a ring that doubles every round (an equi-join on the cell key), and
+    a point is settled once its best candidate is nearer than any station
+    outside its ring can be, or once its ring covers every station cell. Each
+    round's unsettled points are checkpointed, so lineage stays short and a
+    lost executor only repeats one round. Adds prec, division, distance_km to
+    each row of ``facts`` with a usable point, one row per tied station.
+    """
+
+    def cell(c: str) -> Column:
+        return F.floor(F.col(c) / F.lit(cell_deg)).cast("long")
+
+    sites = (
+        prepare_stations(stations)
+        .filter(F.col("station_lat").isNotNull() & F.col("station_lon").isNotNull())
+        .withColumns({"ci": cell("station_lat"), "cj": cell("station_lon")})
+    )
+    ex, ey, ez = ecef(F.col("station_lat"), F.col("station_lon"))
+    sites = sites.withColumns({"ex": ex, "ey": ey, "ez": ez})
+    extent = sites.agg(F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).first()
+    if extent is None or extent[0] is None:
+        return facts.limit(0).select(*facts.columns, F.lit(None).cast("int").alias("prec"),
+                                     F.lit(None).cast("string").alias("division"),
+                                     F.lit(None).cast("double").alias("distance_km"))
+    lo_i, hi_i, lo_j, hi_j = extent
+    px, py, pz = ecef(F.col("lat"), F.col("lon"))
+    pending = (
+        facts.select(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+        .filter(F.col("lat").between(-90.0, 90.0) & F.col("lon").isNotNull())
+        .distinct()
+        .withColumns({"ci": cell("lat"), "cj": cell("lon"), "_px": px, "_py": py, "_pz": pz})
+    )
+    settled = []
+    ring = 1
+    for _ in range(max_rounds):
+        offsets = F.sequence(F.lit(-ring), F.lit(ring))
+        probes = pending.withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
+        cand = probes.join(
+            sites.withColumnsRenamed({"ci": "si", "cj": "sj"}),
+            (F.col("ci") + F.col("di") == F.col("si")) & (F.col("cj") + F.col("dj") == F.col("sj")),
+        ).select(
+            "lat", "lon", "prec", "division",
+            distance_from_chord(
+                chord_squared(_point(), (F.col("ex"), F.col("ey"), F.col("ez"))),
+                F.col("lat"), F.col("lon"), F.col("station_lat"), F.col("station_lon"),
+            ).alias("distance_km"),
+        )
+        best = cand.groupBy("lat", "lon").agg(F.min("distance_km").alias("best_km"))
+        whole = (
+            (F.col("ci") - ring <= lo_i) & (F.col("ci") + ring >= hi_i)
+            & (F.col("cj") - ring <= lo_j) & (F.col("cj") + ring >= hi_j)
+        )
+        bound = F.when(F.abs(F.col("lon")) + F.lit(ring * cell_deg) < 180.0,
+                       _outside_bound(F.col("lat"), ring, cell_deg)).otherwise(F.lit(0.0))
+        status = pending.join(best, ["lat", "lon"], "left").withColumn(
+            # A point with no candidate yet has a NULL best: not done.
+            "_done", whole | F.coalesce(F.col("best_km") < bound * F.lit(1.0 - 1e-9), F.lit(False))
+        ).checkpoint()
+        done = status.filter("_done").select("lat", "lon", "best_km")
+        settled.append(
+            cand.join(done, ["lat", "lon"]).filter(F.col("distance_km") == F.col("best_km")).drop("best_km")
+        )
+        pending = status.filter(~F.col("_done")).drop("best_km", "_done")
+        if pending.isEmpty():
+            break
+        ring *= 2
+    else:
+        raise RuntimeError("nearest station search did not settle every point")
+    nearest = settled[0]
+    for more in settled[1:]:
+        nearest = nearest.unionByName(more)
+    return facts.join(
+        nearest.withColumnsRenamed({"lat": "_nlat", "lon": "_nlon"}),
+        (F.col(lat) == F.col("_nlat")) & (F.col(lon) == F.col("_nlon")),
+    ).select(*facts.columns, "prec", "division", "distance_km")

@@ -22,8 +22,10 @@ from blotter.operators.joins import check_strategy
 from blotter.operators.sites import (
     all_station_pairs as _all_pairs,
     assign_stations,
+    MAX_BROADCAST_SITES,
     explode_kept,
     measured,
+    nearest_stations,
     with_nearest,
 )
 from blotter.plans.curate import firearm_points
@@ -141,22 +143,21 @@ def _row_nearest(curated: DataFrame, stations: DataFrame, keep_chords: bool = Fa
     return near.withColumnsRenamed({"near_km": "row_km", "near": "ties"})
 
 
-def nearest_pairs(curated: DataFrame, stations: DataFrame) -> DataFrame:
+def nearest_pairs(curated: DataFrame, stations: DataFrame, max_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
     """Per ``dr_no``, every (row, station) pair at that number's smallest distance.
 
     Ties between stations all stay, a row repeated verbatim keeps one pair per
     copy, and a number filed at two points keeps only its closer rows.
     """
-    rows = _row_nearest(curated, stations).select("dr_no", "year", "row_km", "ties")
-    per_number = rows.groupBy("dr_no").agg(F.min("row_km").alias("number_km"))
+    facts = firearm_points(curated).select("dr_no", "lat", "lon", "year")
+    ties = nearest_stations(facts, stations, max_sites=max_sites)
+    per_number = ties.groupBy("dr_no").agg(F.min("distance_km").alias("number_km"))
     # Null-safe equality implies no not-null constraint, so the optimizer does
     # not push a copy of the whole station search down into the scan filter.
-    kept = rows.join(per_number, "dr_no", "inner").filter(F.col("row_km").eqNullSafe(F.col("number_km")))
-    return explode_kept(kept, F.col("ties"), "_s", "dr_no", "year").select(
-        "dr_no", "year",
-        F.col("_s.prec").alias("prec"), F.col("_s.division").alias("division"),
-        F.col("_s.distance_km").alias("distance_km"),
+    kept = ties.join(per_number, "dr_no", "inner").filter(
+        F.col("distance_km").eqNullSafe(F.col("number_km"))
     )
+    return kept.select("dr_no", "year", "prec", "division", "distance_km")
 
 
 def nearest_station_per_report(curated: DataFrame, stations: DataFrame) -> DataFrame:

@@ -125,3 +125,28 @@ def test_extreme_ends_rank_whole_income_table(spark, odd):
     high = sorted(incomes, key=lambda r: (-r[2], r[0]))[:3]
     assert [(e[2], e[3]) for e in ext if e[0] == "low"] == [(r[0], r[2]) for r in low]
     assert [(e[2], e[3]) for e in ext if e[0] == "high"] == [(r[0], r[2]) for r in high]
+
+
+def test_grid_search_equals_array_search_on_reports(spark, odd):
+    cur, st = curated_reports(spark, odd), read_stations(spark, odd)
+    shipped = rows_of(distance.nearest_pairs(cur, st))
+    gridded = rows_of(distance.nearest_pairs(cur, st, max_sites=0))
+    assert shipped and same_rows(gridded, shipped)
+
+
+def test_grid_search_on_sparse_made_up_stations(spark):
+    import random
+
+    from blotter.operators.sites import nearest_by_grid, nearest_stations
+
+    rng = random.Random(3)
+    # Made-up stations scattered over a wide region, with two at one point,
+    # and made-up points both inside and far outside the stations' region.
+    sites = [(str(i), f"D{i}", str(i), str(rng.uniform(-122, -110)), str(rng.uniform(30, 40)))
+             for i in range(1, 41)]
+    sites.append(("41", "D41", "41", sites[0][3], sites[0][4]))
+    st = spark.createDataFrame(sites, "fid string, division string, prec string, x string, y string")
+    pts = [(f"p{i}", rng.uniform(25, 45), rng.uniform(-130, -100)) for i in range(300)]
+    pts += [("same", float(sites[0][4]), float(sites[0][3])), ("far", 60.0, -60.0)]
+    facts = spark.createDataFrame(pts, "dr_no string, lat double, lon double")
+    assert same_rows(rows_of(nearest_by_grid(facts, st, cell_deg=0.1)), rows_of(nearest_stations(facts, st)))
