@@ -35,22 +35,16 @@ def _prune(counts: pd.Series, capacity: int) -> pd.Series:
 def _summaries(keys: Sequence[str], capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
-        seen = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            seen += len(pdf)
             batch = pdf.groupby(list(keys), sort=False, dropna=False).size()
             counts = batch if counts is None else counts.add(batch, fill_value=0)
             counts = _prune(counts, capacity)
         if counts is not None and len(counts):
             out = counts.rename("_count").reset_index()
             out["_count"] = out["_count"].astype("int64")
-            out["_rows"] = 0
             yield out
-        if seen:
-            marker = {k: [None] for k in keys}
-            yield pd.DataFrame({**marker, "_count": [0], "_rows": [seen]})
 
     return summarise
 
@@ -75,14 +69,11 @@ def frequent_items(
     fields = [items.schema[k] for k in keys]
     schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in fields]
-        + [T.StructField("_count", T.LongType()), T.StructField("_rows", T.LongType())]
+        + [T.StructField("_count", T.LongType())]
     )
     summary = items.mapInPandas(_summaries(keys, capacity), schema)
-    merged = summary.groupBy(*keys).agg(
-        F.sum("_count").alias(count_col), F.sum("_rows").alias("_rows")
-    )
-    total = merged.agg(F.sum("_rows")).scalar()
-    is_item = F.col(keys[0]).isNotNull()
-    return merged.filter(
-        is_item & (F.col(count_col) >= F.lit(support - error) * total)
-    ).select(*keys, count_col)
+    merged = summary.groupBy(*keys).agg(F.sum("_count").alias(count_col))
+    # The row total is a plain count in the JVM (a scalar subquery), so the
+    # Python summary runs once.
+    total = items.agg(F.count(F.lit(1))).scalar()
+    return merged.filter(F.col(count_col) >= F.lit(support - error) * total).select(*keys, count_col)
