@@ -118,20 +118,26 @@ def with_station_chords(
 ) -> DataFrame:
     """Add ``out``: per station (prec, division, station point, squared chord ``c2``).
 
-    The chord is a handful of arithmetic operations per station, cheap enough
-    to evaluate for every station in a higher-order function. Plans no join
-    and no shuffle of ``facts``.
+    The chords are computed as a plain array of doubles (a few arithmetic
+    operations per station, no per-station object) and zipped with the
+    station array. Plans no join and no shuffle of ``facts``.
     """
     staged = _staged(facts, stations, lat, lon, max_sites)
+    c2 = F.transform(F.col("_site_arr"), lambda s: chord_squared(_point(), (s["ex"], s["ey"], s["ez"])))
+    zipped = F.arrays_zip(F.col("_site_arr").alias("site"), c2.alias("c2"))
+    flat = F.transform(zipped, lambda z: F.struct(
+        z["site"]["prec"].alias("prec"), z["site"]["division"].alias("division"),
+        z["site"]["station_lat"].alias("station_lat"), z["site"]["station_lon"].alias("station_lon"),
+        z["c2"].alias("c2"),
+    ))
+    return staged.withColumn(out, flat).drop(*_STAGING)
 
-    def chord(s: Column) -> Column:
-        return F.struct(
-            s["prec"].alias("prec"), s["division"].alias("division"),
-            s["station_lat"].alias("station_lat"), s["station_lon"].alias("station_lon"),
-            chord_squared(_point(), (s["ex"], s["ey"], s["ez"])).alias("c2"),
-        )
 
-    return staged.withColumn(out, F.transform(F.col("_site_arr"), chord)).drop(*_STAGING)
+def _chord_array(staged: DataFrame) -> DataFrame:
+    """Staged facts with ``_c2``, the squared chord to every station, in station order."""
+    return staged.withColumn("_c2", F.transform(
+        F.col("_site_arr"), lambda s: chord_squared(_point(), (s["ex"], s["ey"], s["ez"]))
+    ))
 
 
 def measured(chords: Column, lat: Column, lon: Column) -> Column:
@@ -142,13 +148,12 @@ def measured(chords: Column, lat: Column, lon: Column) -> Column:
     ))
 
 
-def nearest_candidates(chords: Column, lat: Column, lon: Column) -> Column:
-    """Measured stations that may be nearest: those within the chord bound.
+def nearest_candidates(chords: Column, bound: Column, lat: Column, lon: Column) -> Column:
+    """Measured stations that may be nearest: those whose chord is within ``bound``.
 
     Only these (normally one) get the full distance; every station at the
     smallest distance is among them (see :func:`chord_bound`).
     """
-    bound = chord_bound(F.array_min(F.transform(chords, lambda s: s["c2"])))
     return measured(F.filter(chords, lambda s: s["c2"] <= bound), lat, lon)
 
 
@@ -169,12 +174,42 @@ def with_nearest(
     """Add ``near_km`` (smallest station distance) and ``near`` (stations at it).
 
     With ``keep_chords`` the per-station chord array stays as ``_chords``.
+    Each per-row value a lambda reads (the chord bound, the best distance) is
+    its own column first, and is read once more outside the lambda (the NULL
+    guard): a column read only once would be inlined into the lambda by the
+    optimizer and evaluated again for every station.
     """
-    chords = with_station_chords(facts, stations, lat, lon, "_chords", max_sites)
-    cands = chords.withColumn("_cands", nearest_candidates(F.col("_chords"), F.col(lat), F.col(lon)))
-    best, ties = nearest_of(F.col("_cands"))
-    out = cands.withColumns({"near_km": best, "near": ties}).drop("_cands")
-    return out if keep_chords else out.drop("_chords")
+    if keep_chords:
+        chords = with_station_chords(facts, stations, lat, lon, "_chords", max_sites)
+        cands = F.col("_chords")
+        arr = chords
+    else:
+        arr = _chord_array(_staged(facts, stations, lat, lon, max_sites))
+        cands = None
+    bound, best = F.col("_bound"), F.col("near_km")
+    if cands is None:
+        arr = arr.withColumn("_bound", chord_bound(F.array_min(F.col("_c2"))))
+        pairs = F.filter(
+            F.arrays_zip(F.col("_site_arr").alias("site"), F.col("_c2").alias("c2")),
+            lambda z: z["c2"] <= bound,
+        )
+        picked = F.transform(pairs, lambda z: F.struct(
+            z["site"]["prec"].alias("prec"), z["site"]["division"].alias("division"),
+            z["site"]["station_lat"].alias("station_lat"), z["site"]["station_lon"].alias("station_lon"),
+            z["c2"].alias("c2"),
+        ))
+        arr = arr.withColumn("_cands", F.when(bound.isNotNull(), measured(picked, F.col(lat), F.col(lon))))
+    else:
+        arr = arr.withColumn("_bound", chord_bound(F.array_min(F.transform(cands, lambda s: s["c2"]))))
+        arr = arr.withColumn("_cands", F.when(bound.isNotNull(), nearest_candidates(
+            cands, bound, F.col(lat), F.col(lon))))
+    staged = (
+        arr.withColumn("near_km", F.array_min(F.transform(F.col("_cands"), lambda s: s["distance_km"])))
+        .withColumn("near", F.when(best.isNotNull(), F.filter(
+            F.col("_cands"), lambda s: s["distance_km"] == best)))
+        .drop("_bound", "_cands", "_c2", *_STAGING)
+    )
+    return staged if keep_chords else staged.drop("_chords")
 
 
 def explode_kept(df: DataFrame, array: Column, alias: str, *keep: str | Column) -> DataFrame:
@@ -340,3 +375,31 @@ def nearest_by_grid(
         nearest.withColumnsRenamed({"lat": "_nlat", "lon": "_nlon"}),
         (F.col(lat) == F.col("_nlat")) & (F.col(lon) == F.col("_nlon")),
     ).select(*facts.columns, "prec", "division", "distance_km")
+
+
+def nearest_distance(
+    facts: DataFrame,
+    stations: DataFrame,
+    lat: str = "lat",
+    lon: str = "lon",
+    max_sites: int = MAX_BROADCAST_SITES,
+) -> DataFrame:
+    """Each row of ``facts`` with ``near_km``, its smallest station distance.
+
+    Small station tables use the array search row by row (``near_km`` is
+    NULL without a usable point or any station; no filter on it is added,
+    since the optimizer would copy the whole search into the scan filter);
+    larger ones solve each distinct point with :func:`nearest_by_grid` and
+    join the answer back on the point.
+    """
+    if stations.limit(max_sites + 1).count() <= max_sites:
+        return with_nearest(facts, stations, lat, lon, max_sites).drop("near")
+    points = facts.select(F.col(lat).alias("_plat"), F.col(lon).alias("_plon")).distinct()
+    solved = (
+        nearest_by_grid(points, stations, "_plat", "_plon")
+        .groupBy("_plat", "_plon")
+        .agg(F.min("distance_km").alias("near_km"))
+    )
+    return facts.join(
+        solved, (F.col(lat) == F.col("_plat")) & (F.col(lon) == F.col("_plon"))
+    ).drop("_plat", "_plon")

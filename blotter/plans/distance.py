@@ -25,6 +25,7 @@ from blotter.operators.sites import (
     MAX_BROADCAST_SITES,
     explode_kept,
     measured,
+    nearest_distance as station_distance,
     nearest_stations,
     with_nearest,
 )
@@ -176,12 +177,14 @@ def nearest_distance(curated: DataFrame, stations: DataFrame, by: str = BY_YEAR)
     raise ValueError(f"by must be {BY_YEAR!r} or {BY_DIVISION!r}")
 
 
-def nearest_distance_by_year_per_row(curated: DataFrame, stations: DataFrame) -> DataFrame:
+def nearest_distance_by_year_per_row(curated: DataFrame, stations: DataFrame,
+                                     max_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
     """Mean of each row's own nearest distance, per year; rows are not compared."""
+    facts = firearm_points(curated).select("lat", "lon", "year")
     return (
-        _row_nearest(curated, stations)
+        station_distance(facts, stations, max_sites=max_sites)
         .groupBy("year")
-        .agg(F.avg("row_km").alias("average_distance"), F.count(F.lit(1)).alias("total_crimes"))
+        .agg(F.avg("near_km").alias("average_distance"), F.count(F.lit(1)).alias("total_crimes"))
         .orderBy("year")
     )
 

@@ -132,6 +132,8 @@ def test_grid_search_equals_array_search_on_reports(spark, odd):
     shipped = rows_of(distance.nearest_pairs(cur, st))
     gridded = rows_of(distance.nearest_pairs(cur, st, max_sites=0))
     assert shipped and same_rows(gridded, shipped)
+    per_row = rows_of(distance.nearest_distance_by_year_per_row(cur, st))
+    assert same_rows(rows_of(distance.nearest_distance_by_year_per_row(cur, st, max_sites=0)), per_row)
 
 
 def test_grid_search_on_sparse_made_up_stations(spark):
