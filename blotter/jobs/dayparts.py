@@ -54,3 +54,30 @@ DAY_PARTS_BY_PREMISE_SQL = f"""
 SELECT premis_desc, {day_part_of('time_occ')} AS day_split, count(*) AS crime_total
 FROM {MERGED} GROUP BY ALL
 """
+
+
+def premise_day_parts_normalised(spark: SparkSession, folder: str) -> DataFrame:
+    """Street day parts counting trimmed, upper-cased premise texts."""
+    return plan.premise_day_parts_normalised(curated_reports(spark, folder))
+
+
+def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per weekday and hour of occurrence."""
+    return plan.weekday_hour_profile(curated_reports(spark, folder))
+
+
+PREMISE_DAY_PARTS_NORMALISED_SQL = f"""
+SELECT {day_part_of('time_occ')} AS day_split, count(*) AS crime_total
+FROM {MERGED} WHERE upper(trim(premis_desc)) = 'STREET' GROUP BY ALL ORDER BY crime_total DESC, day_split
+"""
+
+_PADDED = "lpad(time_occ, 4, '0')"
+WEEKDAY_HOUR_PROFILE_SQL = f"""
+SELECT CAST(isodow(date_occ) AS INTEGER) AS weekday,
+       CASE WHEN regexp_full_match(time_occ, '[0-9]{{1,4}}')
+                 AND CAST(substr({_PADDED}, 1, 2) AS INTEGER) <= 23
+                 AND CAST(substr({_PADDED}, 3, 2) AS INTEGER) <= 59
+            THEN CAST(substr({_PADDED}, 1, 2) AS INTEGER) END AS hour,
+       count(*) AS reports
+FROM {CURATED} GROUP BY ALL
+"""

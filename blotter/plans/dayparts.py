@@ -68,3 +68,31 @@ def day_parts_by_premise(curated: DataFrame) -> DataFrame:
     return curated.groupBy(
         "premis_desc", day_part("time_occ").alias("day_split")
     ).agg(F.count(F.lit(1)).alias("crime_total"))
+
+
+def premise_day_parts_normalised(curated: DataFrame, premise: str = STREET) -> DataFrame:
+    """Day-part split of rows whose premise, trimmed and upper-cased, is ``premise``.
+
+    Counts the near misses ('street', 'Street', 'STREET ') that the exact
+    street report leaves out; busiest first.
+    """
+    return _split(
+        curated, F.col("time_occ"), F.upper(F.trim(F.col("premis_desc"))), premise
+    ).orderBy(F.col("crime_total").desc(), F.col("day_split"))
+
+
+def hour_of(c: str = "time_occ"):
+    """Hour 0-23 of an ``HHmm`` text (unpadded forms such as ``930`` allowed), else NULL."""
+    padded = F.lpad(F.col(c), 4, "0")
+    hour, minute = padded.substr(1, 2).cast("int"), padded.substr(3, 2).cast("int")
+    return F.when(F.col(c).rlike(r"^[0-9]{1,4}$") & (hour <= 23) & (minute <= 59), hour)
+
+
+def weekday_hour_profile(curated: DataFrame) -> DataFrame:
+    """Rows per (ISO weekday of the occurrence date, 1 = Monday, hour of occurrence).
+
+    Unreadable dates and times form NULL groups.
+    """
+    return curated.groupBy(
+        (F.weekday("date_occ") + 1).alias("weekday"), hour_of("time_occ").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("reports"))

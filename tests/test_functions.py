@@ -60,3 +60,11 @@ def test_firearm_family_and_points(spark):
     pts = spark.createDataFrame(
         [(0.0, 0.0), (35.4, -119.1), (None, -119.1), (0.5, -0.5), (35.4, 119.1)], "lat double, lon double")
     assert [r[0] for r in pts.select(valid_point()).collect()] == [False, True, False, True, False]
+
+
+def test_hour_of_time_text(spark):
+    from blotter.plans.dayparts import hour_of
+
+    df = spark.createDataFrame([(v,) for v in ["0930", "930", "0001", "1", "2359", "2400", "1260", "x", None, "12345"]],
+                               "time_occ string")
+    assert [r[0] for r in df.select(hour_of("time_occ")).collect()] == [9, 9, 0, 0, 23, None, None, None, None, None]
