@@ -25,6 +25,7 @@ from blotter.operators.sites import (
     MAX_BROADCAST_SITES,
     explode_kept,
     measured,
+    nearest_by_grid,
     nearest_distance as station_distance,
     nearest_stations,
     with_nearest,
@@ -189,12 +190,16 @@ def nearest_distance_by_year_per_row(curated: DataFrame, stations: DataFrame,
     )
 
 
-def nearest_vs_assigned_by_division(curated: DataFrame, stations: DataFrame) -> DataFrame:
+def nearest_vs_assigned_by_division(curated: DataFrame, stations: DataFrame,
+                                    max_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
     """Per assigned division: rows, rows whose nearest station is another one, mean gap.
 
-    Assigned and nearest distances come from the same station array, so the
-    gap is exactly zero where the assigned station is among the nearest.
+    Assigned and nearest distances come from the same formula, so the gap is
+    exactly zero where the assigned station is among the nearest. Station
+    tables above ``max_sites`` rows are searched on the grid per distinct point.
     """
+    if stations.limit(max_sites + 1).count() > max_sites:
+        return _nearest_vs_assigned_on_grid(curated, stations)
     rows = _row_nearest(curated, stations, keep_chords=True).withColumn("_area_no", strict_int("area"))
     own = measured(F.filter(F.col("_chords"), lambda s: s["prec"] == F.col("_area_no")),
                    F.col("lat"), F.col("lon"))
@@ -205,3 +210,21 @@ def nearest_vs_assigned_by_division(curated: DataFrame, stations: DataFrame) ->
         F.count(F.when(elsewhere, F.lit(1))).alias("elsewhere"),
         F.avg(F.col("_own.distance_km") - F.col("row_km")).alias("mean_gap_km"),
     )
+
+
+def _nearest_vs_assigned_on_grid(curated: DataFrame, stations: DataFrame) -> DataFrame:
+    facts = firearm_points(curated).select("lat", "lon", "area")
+    own = assign_stations(facts, stations).withColumn(
+        "own_km", geodesic_km("lat", "lon", "station_lat", "station_lon")
+    ).select("lat", "lon", "prec", "division", "own_km")
+    points = facts.select("lat", "lon").distinct()
+    ties = nearest_by_grid(points, stations).select("lat", "lon", F.col("prec").alias("_tie"), "distance_km")
+    best = ties.groupBy("lat", "lon").agg(F.min("distance_km").alias("row_km"))
+    # One flag per (point, tied station): the left join adds no rows.
+    flags = ties.select("lat", "lon", F.col("_tie").alias("prec")).distinct().withColumn("_own_near", F.lit(True))
+    marked = own.join(best, ["lat", "lon"]).join(flags, ["lat", "lon", "prec"], "left")
+    return marked.groupBy("division").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(~F.coalesce(F.col("_own_near"), F.lit(False)), F.lit(1))).alias("elsewhere"),
+        F.avg(F.col("own_km") - F.col("row_km")).alias("mean_gap_km"),
+    )

@@ -134,6 +134,8 @@ def test_grid_search_equals_array_search_on_reports(spark, odd):
     assert shipped and same_rows(gridded, shipped)
     per_row = rows_of(distance.nearest_distance_by_year_per_row(cur, st))
     assert same_rows(rows_of(distance.nearest_distance_by_year_per_row(cur, st, max_sites=0)), per_row)
+    versus = rows_of(distance.nearest_vs_assigned_by_division(cur, st))
+    assert same_rows(rows_of(distance.nearest_vs_assigned_by_division(cur, st, max_sites=0)), versus)
 
 
 def test_grid_search_on_sparse_made_up_stations(spark):
