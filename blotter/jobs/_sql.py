@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states each job's result.
+"""Building blocks of the SQL statements that state each job's result.
 
-The reference statements are DuckDB SQL over the stored tables registered as
+The statements are DuckDB SQL over the stored tables registered as
 views under their own names (``reports_early``, ``reports_late``, ``revgeo``,
 ``zip_income``, ``stations``). They restate the rules of the jobs
 independently of Spark, and the test suite compares each job with its
