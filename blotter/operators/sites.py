@@ -29,9 +29,6 @@ from blotter.operators.joins import with_strategy
 # not a station table this job was designed for.
 MAX_BROADCAST_SITES = 20_000
 
-SITE_FIELDS = ("prec", "division", "station_lat", "station_lon")
-
-
 class SiteTableTooLarge(ValueError):
     """Raised when a station table exceeds the broadcast bound."""
 
