@@ -154,3 +154,16 @@ def test_grid_search_on_sparse_made_up_stations(spark):
     pts += [("same", float(sites[0][4]), float(sites[0][3])), ("far", 60.0, -60.0)]
     facts = spark.createDataFrame(pts, "dr_no string, lat double, lon double")
     assert same_rows(rows_of(nearest_by_grid(facts, st, cell_deg=0.1)), rows_of(nearest_stations(facts, st)))
+
+
+def test_station_search_is_not_copied_into_filters_or_lambdas(spark, small):
+    from blotter.operators.sites import with_nearest
+
+    cur, st = curated_reports(spark, small), read_stations(spark, small)
+    text = plan_text(distance.nearest_distance(cur, st, "year"))
+    filters = [line for line in text.split("\n") if "Filter" in line]
+    assert not [f for f in filters if "transform(" in f or "Subquery" in f]
+    facts = distance.firearm_points(cur).select("dr_no", "lat", "lon")
+    optimized = with_nearest(facts, st)._jdf.queryExecution().optimizedPlan().toString()
+    # The chord bound and the best distance are read as columns inside the lambdas.
+    assert "c2 <= _bound#" in optimized and "distance_km = near_km#" in optimized
