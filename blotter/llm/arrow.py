@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 ROWS_AT_ONCE = 256
@@ -51,3 +52,20 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(values, type=field.type) for values, field in zip(columns, schema)], schema=schema
     )
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of long columns, sorted by the first ``keys`` of them, without cutting a group.
+
+    Yields a table (one row per column) and the places where its groups start.
+    """
+    held = None
+    for batch in batches:
+        part = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        held = part if held is None else np.concatenate([held, part], axis=1)
+        starts = np.flatnonzero((np.diff(held[:keys]) != 0).any(axis=0)) + 1
+        if len(starts):  # the last group may go on in the next batch
+            yield held[:, : starts[-1]], np.append(0, starts[:-1])
+            held = held[:, starts[-1] :]
+    if held is not None and held.shape[1]:
+        yield held, np.zeros(1, np.int64)

@@ -7,19 +7,47 @@ as Parquet and read again as the next stage's docs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.llm import bpe
+from blotter.llm import bpe, exact_dedup, language, mixing, simhash
 from blotter.llm.jobs import DOCUMENTS, WORD_VOCABULARY, vocabulary_path
 from blotter.sources.tables import read_table
 from blotter.workspace import fresh_folder
 
 
+def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Leave out documents without a letter or far from every language."""
+    model = language.fit(docs, fresh_folder(spark, "languages"))
+    return language.identify(docs, model).where("not language.rejected").drop("language")
+
+
+def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each text."""
+    return exact_dedup.drop_duplicates(docs)
+
+
+def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each group of near-duplicates."""
+    return simhash.drop_near_duplicates(docs, radius=3, shingle_words=3)
+
+
+def target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat or thin out documents until every source has its share."""
+    return mixing.mix_documents(docs, mixing.word_count(F.col("text")))
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document that is left, repeats included."""
     return bpe.encode_documents(docs, vocabulary_path(WORD_VOCABULARY))
 
 
-STAGES = [("tokens", encode)]
+STAGES = [
+    ("known_language", known_language),
+    ("distinct_texts", distinct_texts),
+    ("distinct_contents", distinct_contents),
+    ("target_mix", target_mix),
+    ("tokens", encode),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
