@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 DATE_TOKEN_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # An optional minus sign followed by decimal digits.
 INTEGER_PATTERN = r"^-?[0-9]+$"
+# The same with an optional plus or minus sign.
+SIGNED_PATTERN = r"^[+-]?[0-9]+$"
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Whole dollars once '$' and ',' are removed.
@@ -59,6 +61,12 @@ def strict_int(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
+def signed_int(c: Column | str) -> Column:
+    """:func:`strict_int` that also reads a plus sign (``+7`` is 7)."""
+    c = _col(c)
+    return F.when(c.rlike(SIGNED_PATTERN), c.try_cast("int"))
+
+
 def decimal(c: Column | str) -> Column:
     """Double from a plain decimal number, else NULL (``0`` is 0.0)."""
     c = _col(c)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.jobs._sql import CURATED, MERGED, day_part_of
 from blotter.plans import dayparts as plan
 from blotter.plans.curate import curated_reports
+from blotter.sources.tables import read_extracts
 
 
 def day_part_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +22,8 @@ def street_day_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def street_day_parts_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Street reports by part of the day, fields read by position."""
-    return plan.street_day_parts_positional(curated_reports(spark, folder))
+    early, late = read_extracts(spark, folder)
+    return plan.street_day_parts_positional(early.union(late))
 
 
 def street_day_parts_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,11 @@ def nearest_vs_assigned_by_division(spark: SparkSession, folder: str) -> DataFra
     return plan.nearest_vs_assigned_by_division(*_inputs(spark, folder))
 
 
+def nearest_station_changes_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How many firearm reports have another area's station nearest, per report year."""
+    return plan.nearest_station_changes_by_year(*_inputs(spark, folder))
+
+
 FIREARM_REPORTS_WITH_POINTS_SQL = f"SELECT dr_no, weapon_used_cd, area, lat, lon, year FROM {FIREARM_POINTS}"
 
 ASSIGNED_STATION_JOIN_SQL = f"""
@@ -160,3 +165,11 @@ SELECT s.division, count(*) AS reports,
 FROM {_ROW_NEAREST} r JOIN {STATIONS} s ON {int_of('r.area')} = s.prec
 GROUP BY s.division
 """
+
+NEAREST_STATION_CHANGES_BY_YEAR_SQL = f"""
+SELECT year, count(*) AS reports, count(*) FILTER (WHERE own_km <> row_km) AS elsewhere,
+       count(*) FILTER (WHERE own_km <> row_km) / count(*) AS share
+FROM (SELECT r.year, r.row_km, {geodesic_of('r.lat', 'r.lon', 's.station_lat', 's.station_lon')} AS own_km
+      FROM {_ROW_NEAREST} r JOIN {STATIONS} s ON {int_of('r.area')} = s.prec)
+GROUP BY year
+"""

@@ -1,6 +1,6 @@
 """Streaming reports over a folder of stored tables, run until caught up.
 
-Each job streams both stored extract files (one file per micro-batch) into a
+Each job streams both stored extract files into a
 fresh run folder under the session's checkpoint folder, waits until every
 file is processed, and returns the current result. Rerunning a stopped job
 with the same folders resumes it; see :mod:`blotter.streaming.reports`.

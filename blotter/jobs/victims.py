@@ -83,6 +83,11 @@ def descent_income_extremes_all_years(spark: SparkSession, folder: str) -> DataF
     return zips.descent_income_extremes_all_years(*_inputs(spark, folder), k=3)
 
 
+def descent_by_income_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled descent in the extreme ZIPs, 2015 to 2020 together."""
+    return zips.descent_by_income_range(*_inputs(spark, folder), first_year=2015, last_year=2020)
+
+
 def zip_report_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per ZIP: 2015 matches, matches with a descent, median income."""
     return zips.zip_report_profile(*_inputs(spark, folder), year=2015)
@@ -159,6 +164,10 @@ SELECT "end", {yout}{label_of('vict_descent')} AS victim_descent, crime_total FR
 
 
 DESCENT_BY_INCOME_STRATEGY_SQL = _descent_by_income_sql("year(r.date_rptd) = 2015", False)
+DESCENT_BY_INCOME_RANGE_SQL = (
+    _descent_by_income_sql("year(r.date_rptd) BETWEEN 2015 AND 2020", False)
+    + ' ORDER BY "end" DESC, crime_total DESC, victim_descent'
+)
 DESCENT_INCOME_EXTREMES_ALL_YEARS_SQL = _descent_by_income_sql("r.date_rptd IS NOT NULL", True)
 
 

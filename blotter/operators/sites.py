@@ -19,15 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesy import (
-    MIN_CURVATURE_KM, WGS84_A_KM, chord_bound, chord_squared, distance_from_chord, ecef,
+    MIN_CURVATURE_KM, WGS84_A_KM, chord_bound, chord_squared, distance_from_chord, ecef, geodesic_km,
 )
-from blotter.functions.parsing import decimal, strict_int
+from blotter.functions.parsing import decimal, signed_int
 from blotter.operators.joins import with_strategy
 
-# Upper bound on stations shipped to every executor as one array. Station
-# tables are a fixed dimension (a few dozen rows); a table beyond this is
-# not a station table this job was designed for.
-MAX_BROADCAST_SITES = 20_000
+# Stations shipped to every executor as one array, which each row then scans.
+# Larger tables are searched on a grid.
+MAX_BROADCAST_SITES = 1_000
 
 class SiteTableTooLarge(ValueError):
     """Raised when a station table exceeds the broadcast bound."""
@@ -36,7 +35,7 @@ class SiteTableTooLarge(ValueError):
 def prepare_stations(stations: DataFrame) -> DataFrame:
     """Stations with numeric precinct and coordinates (y is latitude, x longitude)."""
     return stations.select(
-        strict_int("prec").alias("prec"),
+        signed_int("prec").alias("prec"),
         F.col("division"),
         decimal("y").alias("station_lat"),
         decimal("x").alias("station_lon"),
@@ -56,7 +55,7 @@ def assign_stations(
     picks the physical join (see :mod:`blotter.operators.joins`).
     """
     sites = with_strategy(prepare_stations(stations), strategy)
-    keyed = facts.withColumn("_area_no", strict_int(area_col))
+    keyed = facts.withColumn("_area_no", signed_int(area_col))
     return keyed.join(sites, keyed["_area_no"] == sites["prec"], "inner").drop("_area_no")
 
 
@@ -154,12 +153,6 @@ def nearest_candidates(chords: Column, bound: Column, lat: Column, lon: Column)
     return measured(F.filter(chords, lambda s: s["c2"] <= bound), lat, lon)
 
 
-def nearest_of(candidates: Column) -> tuple[Column, Column]:
-    """(smallest distance, stations at that distance) of a measured array."""
-    best = F.array_min(F.transform(candidates, lambda s: s["distance_km"]))
-    return best, F.filter(candidates, lambda s: s["distance_km"] == best)
-
-
 def with_nearest(
     facts: DataFrame,
     stations: DataFrame,
@@ -244,45 +237,27 @@ def nearest_stations(
     )
 
 
-def all_station_pairs(
-    facts: DataFrame,
-    stations: DataFrame,
-    lat: str = "lat",
-    lon: str = "lon",
-    max_sites: int = MAX_BROADCAST_SITES,
-) -> DataFrame:
+def all_station_pairs(facts: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """One row per (row, station) pair with its distance: adds prec, division, distance_km.
 
-    The station array is exploded first, so the distance of each pair is an
-    ordinary column expression inside whole-stage code generation.
+    The result is as large as the product of the two tables.
     """
-    staged = _staged(facts, stations, lat, lon, max_sites)
-    pairs = explode_kept(staged, F.col("_site_arr"), "_s", *facts.columns, "_px", "_py", "_pz")
-    s = F.col("_s")
-    dist = distance_from_chord(
-        chord_squared(_point(), (s["ex"], s["ey"], s["ez"])),
-        F.col(lat), F.col(lon), s["station_lat"], s["station_lon"],
-    )
-    return pairs.select(
-        *facts.columns,
-        s["prec"].alias("prec"), s["division"].alias("division"), dist.alias("distance_km"),
-    )
+    sites = prepare_stations(stations)
+    dist = geodesic_km(lat, lon, "station_lat", "station_lon")
+    return facts.crossJoin(sites).select(*facts.columns, "prec", "division", dist.alias("distance_km"))
 
 
-def _outside_bound(lat: Column, ring: int, cell_deg: float) -> Column:
-    """Lower bound (km) on the distance from a point to any station outside its ring.
+def _outside_bound(lat: Column, cell_deg: float) -> Column:
+    """Lower bound (km) on the distance from a point to any station beyond the neighbouring cells.
 
-    The ring is the block of cells within ``ring`` cells of the point's cell,
-    so an outside station differs by at least ``ring * cell_deg`` degrees in
-    latitude (the meridian arc is then at least that angle on the smallest
-    meridian radius) or in longitude (the chord is then at least the chord of
-    that angle on the smallest parallel the station can lie on). Near the
-    date line the longitude bound is dropped.
+    Such a station differs by at least ``cell_deg`` degrees in latitude (the
+    meridian arc is then at least that angle on the smallest meridian radius)
+    or in longitude (the chord is then at least the chord of that angle on the
+    smallest parallel the station can lie on).
     """
-    reach = ring * cell_deg
-    lat_km = F.lit(math.radians(reach) * MIN_CURVATURE_KM)
-    far_lat = F.least(F.lit(90.0), F.abs(lat) + F.lit((ring + 1) * cell_deg))
-    lon_km = F.lit(2.0 * WGS84_A_KM * math.sin(math.radians(min(reach, 180.0)) / 2)) * F.cos(F.radians(far_lat))
+    lat_km = F.lit(math.radians(cell_deg) * MIN_CURVATURE_KM)
+    far_lat = F.least(F.lit(90.0), F.abs(lat) + F.lit(2 * cell_deg))
+    lon_km = F.lit(2.0 * WGS84_A_KM * math.sin(math.radians(min(cell_deg, 180.0)) / 2)) * F.cos(F.radians(far_lat))
     return F.least(lat_km, lon_km)
 
 
@@ -292,52 +267,52 @@ def nearest_by_grid(
     lat: str = "lat",
     lon: str = "lon",
     cell_deg: float = 0.05,
-    max_rounds: int = 32,
+    growth: int = 4,
 ) -> DataFrame:
     """Exact nearest stations (all ties) for station tables too large to ship.
 
-    Works on the distinct points of ``facts``: stations are bucketed into
-    grid cells of ``cell_deg`` degrees, each unsettled point probes the cells
-    within a ring that doubles every round (an equi-join on the cell key), and
-    a point is settled once its best candidate is nearer than any station
-    outside its ring can be, or once its ring covers every station cell. Each
-    round's unsettled points are checkpointed, so lineage stays short and a
-    lost executor only repeats one round. Adds prec, division, distance_km to
-    each row of ``facts`` with a usable point, one row per tied station.
+    Works on the distinct points of ``facts``. Each round deals points and
+    stations into grid cells and a point meets the stations of its own and the
+    eight neighbouring cells (an equi-join on the cell). It is settled once its
+    best candidate is nearer than any station beyond those cells can be, or
+    once they hold every station; for the others the cells grow by ``growth``.
+    Each round's points are checkpointed, so lineage stays short and a lost
+    executor only repeats one round. Adds prec, division, distance_km to each
+    row of ``facts`` with a usable point, one row per tied station.
     """
-
-    def cell(c: str) -> Column:
-        return F.floor(F.col(c) / F.lit(cell_deg)).cast("long")
-
+    ex, ey, ez = ecef(F.col("station_lat"), F.col("station_lon"))
     sites = (
         prepare_stations(stations)
         .filter(F.col("station_lat").isNotNull() & F.col("station_lon").isNotNull())
-        .withColumns({"ci": cell("station_lat"), "cj": cell("station_lon")})
+        .withColumns({"ex": ex, "ey": ey, "ez": ez})
     )
-    ex, ey, ez = ecef(F.col("station_lat"), F.col("station_lon"))
-    sites = sites.withColumns({"ex": ex, "ey": ey, "ez": ez})
-    extent = sites.agg(F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).first()
-    if extent is None or extent[0] is None:
+    south, north, west, east = sites.agg(
+        F.min("station_lat"), F.max("station_lat"), F.min("station_lon"), F.max("station_lon")
+    ).first()
+    if south is None:
         return facts.limit(0).select(*facts.columns, F.lit(None).cast("int").alias("prec"),
                                      F.lit(None).cast("string").alias("division"),
                                      F.lit(None).cast("double").alias("distance_km"))
-    lo_i, hi_i, lo_j, hi_j = extent
     px, py, pz = ecef(F.col("lat"), F.col("lon"))
     pending = (
         facts.select(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-        .filter(F.col("lat").between(-90.0, 90.0) & F.col("lon").isNotNull())
+        .filter(F.col("lat").between(-90.0, 90.0) & F.col("lon").between(-180.0, 180.0))
         .distinct()
-        .withColumns({"ci": cell("lat"), "cj": cell("lon"), "_px": px, "_py": py, "_pz": pz})
+        .withColumns({"_px": px, "_py": py, "_pz": pz})
     )
-    settled = []
-    ring = 1
-    for _ in range(max_rounds):
-        offsets = F.sequence(F.lit(-ring), F.lit(ring))
-        probes = pending.withColumn("di", F.explode(offsets)).withColumn("dj", F.explode(offsets))
-        cand = probes.join(
-            sites.withColumnsRenamed({"ci": "si", "cj": "sj"}),
-            (F.col("ci") + F.col("di") == F.col("si")) & (F.col("cj") + F.col("dj") == F.col("sj")),
-        ).select(
+    nearest = None
+    while nearest is None or not pending.isEmpty():
+
+        def cell(c: str, size: float = cell_deg) -> Column:
+            return F.floor(F.col(c) / F.lit(size)).cast("long")
+
+        around = F.array(*map(F.lit, (-1, 0, 1)))
+        probes = (
+            pending.withColumn("di", F.explode(around)).withColumn("dj", F.explode(around))
+            .withColumns({"ci": cell("lat") + F.col("di"), "cj": cell("lon") + F.col("dj")})
+        )
+        held = sites.withColumns({"ci": cell("station_lat"), "cj": cell("station_lon")})
+        cand = probes.join(held, ["ci", "cj"]).select(
             "lat", "lon", "prec", "division",
             distance_from_chord(
                 chord_squared(_point(), (F.col("ex"), F.col("ey"), F.col("ez"))),
@@ -346,28 +321,21 @@ def nearest_by_grid(
         )
         best = cand.groupBy("lat", "lon").agg(F.min("distance_km").alias("best_km"))
         whole = (
-            (F.col("ci") - ring <= lo_i) & (F.col("ci") + ring >= hi_i)
-            & (F.col("cj") - ring <= lo_j) & (F.col("cj") + ring >= hi_j)
+            (cell("lat") - 1 <= math.floor(south / cell_deg)) & (cell("lat") + 1 >= math.floor(north / cell_deg))
+            & (cell("lon") - 1 <= math.floor(west / cell_deg)) & (cell("lon") + 1 >= math.floor(east / cell_deg))
         )
-        bound = F.when(F.abs(F.col("lon")) + F.lit(ring * cell_deg) < 180.0,
-                       _outside_bound(F.col("lat"), ring, cell_deg)).otherwise(F.lit(0.0))
+        # Near the date line, stations beyond it may be closer than the cells tell.
+        bound = F.when(F.abs(F.col("lon")) + F.lit(2 * cell_deg) < 180.0,
+                       _outside_bound(F.col("lat"), cell_deg)).otherwise(F.lit(0.0))
         status = pending.join(best, ["lat", "lon"], "left").withColumn(
             # A point with no candidate yet has a NULL best: not done.
             "_done", whole | F.coalesce(F.col("best_km") < bound * F.lit(1.0 - 1e-9), F.lit(False))
         ).checkpoint()
         done = status.filter("_done").select("lat", "lon", "best_km")
-        settled.append(
-            cand.join(done, ["lat", "lon"]).filter(F.col("distance_km") == F.col("best_km")).drop("best_km")
-        )
+        settled = cand.join(done, ["lat", "lon"]).filter(F.col("distance_km") == F.col("best_km")).drop("best_km")
+        nearest = settled if nearest is None else nearest.unionByName(settled)
         pending = status.filter(~F.col("_done")).drop("best_km", "_done")
-        if pending.isEmpty():
-            break
-        ring *= 2
-    else:
-        raise RuntimeError("nearest station search did not settle every point")
-    nearest = settled[0]
-    for more in settled[1:]:
-        nearest = nearest.unionByName(more)
+        cell_deg *= growth
     return facts.join(
         nearest.withColumnsRenamed({"lat": "_nlat", "lon": "_nlon"}),
         (F.col(lat) == F.col("_nlat")) & (F.col(lon) == F.col("_nlon")),

@@ -7,17 +7,16 @@ all its rows, so a number filed at two points keeps only its closer rows.
 
 The nearest search maps each row over the (small, size-checked) station array
 without joining or shuffling rows; only the per-number minimum needs a
-shuffle, and it is a partially aggregated ``min`` joined back on ``dr_no``,
-which adaptive execution splits when one number is hot.
+shuffle, and that carries equal (row, station) pairs once, with their count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesy import geodesic_km, vincenty_km
-from blotter.functions.parsing import strict_int
+from blotter.functions.parsing import signed_int
 from blotter.operators.joins import check_strategy
 from blotter.operators.sites import (
     all_station_pairs as _all_pairs,
@@ -28,6 +27,7 @@ from blotter.operators.sites import (
     nearest_by_grid,
     nearest_distance as station_distance,
     nearest_stations,
+    prepare_stations,
     with_nearest,
 )
 from blotter.plans.curate import firearm_points
@@ -46,7 +46,7 @@ def _mean_distance(pairs: DataFrame, *keys: str) -> DataFrame:
 def assigned_station_join(curated: DataFrame, stations: DataFrame, strategy: str | None = None) -> DataFrame:
     """Every report joined to its area's station: dr_no, area, prec, division, station point."""
     return assign_stations(curated.select("dr_no", "area"), stations, "area", strategy).select(
-        "dr_no", strict_int("area").alias("area"), "prec", "division", "station_lat", "station_lon",
+        "dr_no", signed_int("area").alias("area"), "prec", "division", "station_lat", "station_lon",
     )
 
 
@@ -103,16 +103,18 @@ def assigned_distance_strategy(curated: DataFrame, stations: DataFrame, strategy
     unknown name raises before anything runs.
     """
     check_strategy(strategy)
-    pairs = assigned_pairs(curated, stations, strategy)
-    by_year = _mean_distance(pairs, "year").select(
-        F.lit(BY_YEAR).alias("grouping"), F.col("year").cast("string").alias("group"),
-        "average_distance", "total_crimes",
+    both = assigned_pairs(curated, stations, strategy).groupBy("year", "division").agg(
+        F.sum("distance_km").alias("km"), F.count("distance_km").alias("measured"), F.count(F.lit(1)).alias("crimes")
     )
-    by_division = _mean_distance(pairs, "division").select(
-        F.lit(BY_DIVISION).alias("grouping"), F.col("division").alias("group"),
+    by_year = F.grouping("division") == 1
+    return both.groupingSets([["year"], ["division"]], "year", "division").agg(
+        F.when(by_year, BY_YEAR).otherwise(BY_DIVISION).alias("grouping"),
+        (F.sum("km") / F.sum("measured")).alias("average_distance"),
+        F.sum("crimes").alias("total_crimes"),
+    ).select(
+        "grouping", F.when(F.col("grouping") == BY_YEAR, F.col("year").cast("string")).otherwise(F.col("division")).alias("group"),
         "average_distance", "total_crimes",
     )
-    return by_year.unionByName(by_division)
 
 
 def distance_quantiles_by_division(curated: DataFrame, stations: DataFrame,
@@ -146,36 +148,35 @@ def _row_nearest(curated: DataFrame, stations: DataFrame, keep_chords: bool = Fa
 
 
 def nearest_pairs(curated: DataFrame, stations: DataFrame, max_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
-    """Per ``dr_no``, every (row, station) pair at that number's smallest distance.
+    """Per ``dr_no``, the (row, station) pairs at that number's smallest distance, with their ``copies``.
 
     Ties between stations all stay, a row repeated verbatim keeps one pair per
-    copy, and a number filed at two points keeps only its closer rows.
+    copy, and a number filed at two points keeps only its closer rows. Equal
+    pairs are counted first, so the window holds one row for each of them.
     """
     facts = firearm_points(curated).select("dr_no", "lat", "lon", "year")
     ties = nearest_stations(facts, stations, max_sites=max_sites)
-    per_number = ties.groupBy("dr_no").agg(F.min("distance_km").alias("number_km"))
-    # Null-safe equality implies no not-null constraint, so the optimizer does
-    # not push a copy of the whole station search down into the scan filter.
-    kept = ties.join(per_number, "dr_no", "inner").filter(
-        F.col("distance_km").eqNullSafe(F.col("number_km"))
-    )
-    return kept.select("dr_no", "year", "prec", "division", "distance_km")
+    counted = ties.groupBy("dr_no", "year", "prec", "division", "distance_km").agg(F.count(F.lit(1)).alias("copies"))
+    least = F.min("distance_km").over(Window.partitionBy("dr_no"))
+    return counted.withColumn("number_km", least).filter("distance_km = number_km").drop("number_km")
 
 
-def nearest_station_per_report(curated: DataFrame, stations: DataFrame) -> DataFrame:
-    return nearest_pairs(curated, stations).select("dr_no", "prec", "division", "distance_km")
+def nearest_station_per_report(curated: DataFrame, stations: DataFrame,
+                               max_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    pairs = nearest_pairs(curated, stations, max_sites).select("dr_no", "prec", "division", "distance_km", copies)
+    return pairs.drop("copy")
 
 
 def nearest_distance(curated: DataFrame, stations: DataFrame, by: str = BY_YEAR) -> DataFrame:
     """Mean nearest distance and kept pairs per year (by year) or nearest division."""
-    pairs = nearest_pairs(curated, stations)
-    if by == BY_YEAR:
-        return _mean_distance(pairs, "year").orderBy("year")
-    if by == BY_DIVISION:
-        return _mean_distance(pairs, "division").orderBy(
-            F.col("total_crimes").desc(), F.col("division")
-        )
-    raise ValueError(f"by must be {BY_YEAR!r} or {BY_DIVISION!r}")
+    if by not in (BY_YEAR, BY_DIVISION):
+        raise ValueError(f"by must be {BY_YEAR!r} or {BY_DIVISION!r}")
+    means = nearest_pairs(curated, stations).groupBy(by).agg(
+        (F.sum(F.col("distance_km") * F.col("copies")) / F.sum("copies")).alias("average_distance"),
+        F.sum("copies").alias("total_crimes"),
+    )
+    return means.orderBy("year") if by == BY_YEAR else means.orderBy(F.col("total_crimes").desc(), F.col("division"))
 
 
 def nearest_distance_by_year_per_row(curated: DataFrame, stations: DataFrame,
@@ -190,6 +191,21 @@ def nearest_distance_by_year_per_row(curated: DataFrame, stations: DataFrame,
     )
 
 
+def nearest_station_changes_by_year(curated: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per report year: firearm rows whose area has a station, and those with only others nearest."""
+    facts = firearm_points(curated).select("lat", "lon", "year", signed_int("area").alias("own"))
+    precincts = prepare_stations(stations).select(F.col("prec").alias("own")).distinct()
+    # One search for each point; its rows are counted beforehand.
+    points = facts.join(precincts, "own", "left_semi").groupBy("lat", "lon", "year", "own").agg(F.count(F.lit(1)).alias("rows"))
+    own_near = F.max(F.col("prec").eqNullSafe(F.col("own"))).alias("own_near")
+    judged = nearest_stations(points, stations).groupBy(*points.columns).agg(own_near)
+    counts = judged.groupBy("year").agg(
+        F.sum("rows").alias("reports"),
+        F.sum(F.when(F.col("own_near"), F.lit(0)).otherwise(F.col("rows"))).alias("elsewhere"),
+    )
+    return counts.withColumn("share", F.col("elsewhere") / F.col("reports"))
+
+
 def nearest_vs_assigned_by_division(curated: DataFrame, stations: DataFrame,
                                     max_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
     """Per assigned division: rows, rows whose nearest station is another one, mean gap.
@@ -200,7 +216,7 @@ def nearest_vs_assigned_by_division(curated: DataFrame, stations: DataFrame,
     """
     if stations.limit(max_sites + 1).count() > max_sites:
         return _nearest_vs_assigned_on_grid(curated, stations)
-    rows = _row_nearest(curated, stations, keep_chords=True).withColumn("_area_no", strict_int("area"))
+    rows = _row_nearest(curated, stations, keep_chords=True).withColumn("_area_no", signed_int("area"))
     own = measured(F.filter(F.col("_chords"), lambda s: s["prec"] == F.col("_area_no")),
                    F.col("lat"), F.col("lon"))
     assigned = explode_kept(rows, own, "_own", "row_km", "ties", "_area_no")

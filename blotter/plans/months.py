@@ -7,6 +7,8 @@ ranking windows run on those aggregates only.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,35 +67,37 @@ def top_months_by_area(curated: DataFrame, n: int = TOP_MONTHS) -> DataFrame:
     )
 
 
-# The busiest months as one SQL statement over a named view: the window runs
-# over the aggregate in the same SELECT.
-TOP_MONTHS_STATEMENT = """
-SELECT year, month, crime_total, rank
-FROM (
-    SELECT year(date_rptd) AS year,
-           month(date_rptd) AS month,
-           count(*) AS crime_total,
-           CAST(row_number() OVER (
-               PARTITION BY year(date_rptd)
-               ORDER BY count(*) DESC, month(date_rptd) DESC
-           ) AS INT) AS rank
-    FROM `{view}`
-    WHERE date_rptd IS NOT NULL
-    GROUP BY year(date_rptd), month(date_rptd)
-) ranked
-WHERE rank <= {n}
+# Each year's months are gathered, at most twelve, and sorted by count and
+# month together, so the later of two equal months comes first.
+BUSIEST_MONTHS = """
+WITH months AS (
+    SELECT extract(YEAR FROM date_rptd) AS year,
+           struct(count(*) AS reports, extract(MONTH FROM date_rptd) AS month) AS entry
+    FROM {view}
+    GROUP BY extract(YEAR FROM date_rptd), extract(MONTH FROM date_rptd)
+), years AS (
+    SELECT year, slice(sort_array(collect_list(entry), false), 1, {n}) AS busiest
+    FROM months
+    GROUP BY year
+    HAVING year IS NOT NULL
+)
+SELECT year, place.month, place.reports AS crime_total, pos + 1 AS rank
+FROM years LATERAL VIEW posexplode(busiest) AS pos, place
 ORDER BY year, rank
 """
 
 
-def top_months_sql(
-    spark: SparkSession, curated: DataFrame, n: int = TOP_MONTHS, view: str = "curated_reports"
-) -> DataFrame:
-    """:func:`top_months` answered by Spark SQL over a temporary view named ``view``."""
-    if not view.replace("_", "").isalnum():
-        raise ValueError(f"view name must be an identifier: {view!r}")
-    curated.createOrReplaceTempView(view)
-    return spark.sql(TOP_MONTHS_STATEMENT.format(view=view, n=int(n)))
+def top_months_sql(spark: SparkSession, curated: DataFrame, n: int = TOP_MONTHS) -> DataFrame:
+    """:func:`top_months` answered by one Spark SQL statement over a named view.
+
+    The view has a name of its own and is gone once the statement is planned.
+    """
+    view = f"reports_{uuid.uuid4().hex}"
+    curated.createTempView(view)
+    try:
+        return spark.sql(BUSIEST_MONTHS.format(view=view, n=int(n)))
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def area_share_by_year(curated: DataFrame) -> DataFrame:

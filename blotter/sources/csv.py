@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Writer options: ISO dates, and quoting that survives commas and quotes.
-WRITE_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "escape": '"'}
-READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false"}
+# A file with line breaks inside fields is read by one task, so files are kept small.
+WRITE_OPTIONS = {"header": "true", "maxRecordsPerFile": "500000", "dateFormat": "yyyy-MM-dd", "escape": '"'}
+READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
 
 
 def read_csv(

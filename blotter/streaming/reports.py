@@ -28,7 +28,7 @@ from blotter.plans.curate import curate_reports, firearm_points
 from blotter.plans.months import TOP_MONTHS, rank_months
 from blotter.schema import REPORT_COLUMNS
 from blotter.streaming.sinks import all_batches, latest_batch, latest_values, write_batch_once
-from blotter.streaming.sources import report_stream
+from blotter.streaming.sources import MAX_FILES, report_stream
 
 AVAILABLE_NOW = "available_now"
 
@@ -59,7 +59,7 @@ def _state_query(changes: DataFrame, output: str, checkpoint: str, mode: str, tr
 # -- incremental ingest -------------------------------------------------------
 
 def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
-                 fmt: str = "parquet", max_files: int = 1,
+                 fmt: str = "parquet", max_files: int = MAX_FILES,
                  trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Append newly arrived extract rows, curated, to the Parquet table at ``table``."""
     curated = _curated_stream(spark, source, fmt, max_files).select(*REPORT_COLUMNS)
@@ -78,7 +78,7 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 # -- running counts -----------------------------------------------------------
 
 def start_monthly_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         fmt: str = "parquet", max_files: int = 1,
+                         fmt: str = "parquet", max_files: int = MAX_FILES,
                          trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Running row counts per (year, month); unreadable dates count as (NULL, NULL)."""
     d = F.col("date_rptd")
@@ -95,7 +95,7 @@ def read_monthly_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_top_months(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     n: int = TOP_MONTHS, fmt: str = "parquet", max_files: int = 1,
+                     n: int = TOP_MONTHS, fmt: str = "parquet", max_files: int = MAX_FILES,
                      trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Running (year, month) counts; after each batch the ranked top n is rewritten."""
     d = F.col("date_rptd")
@@ -117,7 +117,7 @@ def read_top_months(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_street_day_parts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           premise: str = "STREET", fmt: str = "parquet", max_files: int = 1,
+                           premise: str = "STREET", fmt: str = "parquet", max_files: int = MAX_FILES,
                            trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Running day-part counts of rows whose premise equals ``premise`` exactly."""
     counts = (
@@ -139,7 +139,7 @@ def read_street_day_parts(spark: SparkSession, output: str) -> DataFrame:
 
 def start_assigned_distance(spark: SparkSession, source: str, stations: DataFrame,
                             rows_table: str, sums_output: str, checkpoint: str,
-                            fmt: str = "parquet", max_files: int = 1,
+                            fmt: str = "parquet", max_files: int = MAX_FILES,
                             trigger: str = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Two queries over the same arrivals: enriched rows to ``rows_table`` (file
     sink), and running distance sums and counts per year in state."""
@@ -171,7 +171,7 @@ def read_assigned_distance(spark: SparkSession, sums_output: str) -> DataFrame:
 
 def start_nearest_station_rows(spark: SparkSession, source: str, stations: DataFrame,
                                output: str, checkpoint: str, fmt: str = "parquet",
-                               max_files: int = 1, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                               max_files: int = MAX_FILES, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Each arriving firearm row tagged with its nearest station(s), appended once."""
     firearms = firearm_points(_curated_stream(spark, source, fmt, max_files)).select("dr_no", "lat", "lon")
 

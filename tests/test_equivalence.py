@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import JOIN_STRATEGIES
 from blotter.plans import dayparts, distance, months, zips
-from blotter.plans.curate import curated_reports
+from blotter.operators.sites import nearest_stations
+from blotter.plans.curate import curated_reports, firearm_points
 from blotter.sources.tables import read_revgeo, read_stations, read_zip_income
 from conftest import rows_of, same_rows
 
@@ -97,8 +98,11 @@ def test_nearest_never_farther_than_assigned_and_totals_agree(spark, small):
 
 def test_nearest_search_plans_no_join_or_row_shuffle(spark, small):
     cur, st = curated_reports(spark, small), read_stations(spark, small)
-    text = plan_text(distance.station_pairs(cur, st))
+    text = plan_text(nearest_stations(firearm_points(cur), st))
     assert "Join" not in text and "Exchange" not in text.split("Subquery")[0]
+    # All pairs need a join, but the reports stay where they are.
+    text = plan_text(distance.station_pairs(cur, st))
+    assert "Exchange" not in text.replace("BroadcastExchange", "")
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 

@@ -15,6 +15,9 @@ from blotter.plans.curate import curate_reports, curated_reports
 from blotter.schema import RAW_REPORT_SCHEMA, REPORT_COLUMNS
 from blotter.sources.extracts import ExtractLayoutError, union_by_position
 from blotter.sources.tables import read_extracts
+from blotter.jobs import dayparts, quality
+from blotter.operators.sites import all_station_pairs, assign_stations
+from blotter.sources.csv import read_csv, write_csv
 from conftest import rows_of, same_rows
 
 
@@ -92,3 +95,34 @@ def test_station_ties_empty_table_and_size_bound(spark):
         check_site_count(st, 2)
     with pytest.raises(Exception, match="more than 2 rows"):
         with_station_chords(facts, st, max_sites=2).collect()
+
+
+def test_line_breaks_survive_csv(spark, scratch):
+    rows = [("a", "one\ntwo, \"three\"", None), ("b", "plain", "x")]
+    df = spark.createDataFrame(rows, "id string, location string, note string")
+    write_csv(df, f"{scratch}/csv")
+    assert sorted(rows_of(read_csv(spark, f"{scratch}/csv"))) == sorted(rows)
+
+
+def test_positional_report_ignores_headers(spark, small, scratch):
+    for name in ("reports_early", "reports_late"):
+        table = spark.read.parquet(f"{small}/{name}.parquet")
+        table.toDF(*[f"field_{name}_{i}" for i in range(28)]).write.parquet(f"{scratch}/{name}.parquet")
+    assert rows_of(dayparts.street_day_parts_positional(spark, scratch)) == rows_of(dayparts.street_day_parts(spark, small))
+
+
+def test_schema_check_lists_every_column(spark, small):
+    rows = quality.extract_schema_check(spark, small)
+    assert rows.count() in (28, 56) and rows.distinct().count() == rows.count()
+
+
+def test_an_area_with_a_plus_sign_has_its_station(spark):
+    st = spark.createDataFrame([("ONE", "1", "-119.1", "35.5")], "division string, prec string, x string, y string")
+    facts = spark.createDataFrame([("a", "+1"), ("b", "01"), ("c", "1.0"), ("d", None)], "dr_no string, area string")
+    assert sorted(r.dr_no for r in assign_stations(facts, st).collect()) == ["a", "b"]
+
+
+def test_every_station_pairs_whatever_their_number(spark):
+    st = spark.range(20_001).selectExpr("'D' AS division", "cast(id AS string) AS prec", "'-119.1' AS x", "'35.5' AS y")
+    facts = spark.createDataFrame([("a", 35.4, -119.2)], "dr_no string, lat double, lon double")
+    assert all_station_pairs(facts, st).count() == 20_001

@@ -12,6 +12,7 @@ from blotter.plans import dayparts, distance, months
 from blotter.plans.curate import curated_reports
 from blotter.sources.tables import read_stations
 from blotter.streaming import reports as live
+from blotter.streaming.sinks import all_batches, latest_batch, write_batch_once
 from conftest import rows_of, same_rows
 
 
@@ -92,3 +93,27 @@ def test_csv_landing_files_read_by_position(spark, small, scratch, landing):
     run(live.start_monthly_counts(spark, landing, out, os.path.join(scratch, "cp"), fmt="csv"))
     assert same_rows(rows_of(live.read_monthly_counts(spark, out)),
                      rows_of(months.monthly_counts(curated_reports(spark, small))))
+
+
+def test_files_with_old_dates_count(spark, small, scratch, landing):
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    land(small, "reports_early", landing, "part-1")
+    run(live.start_monthly_counts(spark, landing, out, cp))
+    land(small, "reports_late", landing, "part-2")
+    os.utime(os.path.join(landing, "part-2.parquet"), (10**9, 10**9))  # as a copy that keeps dates has it
+    run(live.start_monthly_counts(spark, landing, out, cp))
+    expected = months.monthly_counts(curated_reports(spark, small))
+    assert same_rows(rows_of(live.read_monthly_counts(spark, out)), rows_of(expected))
+
+
+def test_a_half_written_batch_is_replayed_once(spark, scratch):
+    out = os.path.join(scratch, "out")
+    batch = spark.range(10)
+    # An attempt that stopped while its files were being published: no marker.
+    batch.write.parquet(os.path.join(out, "batch=0", "attempt=lost"))
+    os.remove(os.path.join(out, "batch=0", "attempt=lost", "_SUCCESS"))
+    for _ in range(2):
+        write_batch_once(batch, out, 0)
+    write_batch_once(spark.range(3), out, 1)
+    assert all_batches(spark, out).count() == 13
+    assert latest_batch(spark, out).count() == 3
