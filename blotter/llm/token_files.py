@@ -43,7 +43,7 @@ DICTIONARY_IDS = 8_192
 DICTIONARY_BYTES = 64 << 10
 
 #: Pieces of text whose ids each worker keeps; beyond it the cache starts afresh.
-CACHED_PIECES = 900_000
+CACHED_PIECES = 1_300_000
 PIECES_AT_ONCE = 100
 
 _MAGIC = b"TOKENS01"
@@ -102,12 +102,11 @@ class Encoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the library gives them without special tokens added."""
-        split = [[] if any(s in text for s in self.special) else self.cut(text) for text in texts]
-        self.learn(set().union(*(pieces[1:] for pieces in split)))
-        return [
-            self.whole(pieces[0]) + b"".join(map(self.__getitem__, pieces[1:])) if pieces else self.whole(text)
-            for text, pieces in zip(texts, split)
-        ]
+        # A text that holds a special token is one piece.
+        split = [[text] if any(s in text for s in self.special) else self.cut(text) for text in texts]
+        first = [self.whole(pieces.pop(0)) for pieces in split]
+        self.learn(set().union(*split))
+        return [start + b"".join(map(self.__getitem__, pieces)) for start, pieces in zip(first, split)]
 
 
 @lru_cache(maxsize=1)
@@ -168,7 +167,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
         name = f"{uuid.uuid4().hex}.tokens"
-        pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None).compress
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        pack = zstandard.ZstdCompressor(level=1, dict_data=shared).compress
         index, at, ids_written = [], 0, 0
         with store.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as out:
             for k, ids in _encoded(batches, spec.value, end):
