@@ -52,11 +52,6 @@ def rows_per_report_year(by_year: DataFrame) -> DataFrame:
     )
 
 
-def as_text(curated: DataFrame) -> DataFrame:
-    """Every column rendered as text: dates as yyyy-MM-dd, numbers in shortest form."""
-    return curated.select(*[F.col(c).cast("string").alias(c) for c in REPORT_COLUMNS])
-
-
 def csv_roundtrip(spark: SparkSession, curated: DataFrame, path: str,
                   mode: str = "errorifexists") -> DataFrame:
     """Write the curated table as header CSV at ``path`` and read the folder back as text.
