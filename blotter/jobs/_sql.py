@@ -103,10 +103,14 @@ _TYPED = {
     "lon": double_of("lon"),
 }
 
-# The curated table: five typed columns, the rest as found, every row kept.
-CURATED = "(SELECT " + ", ".join(
-    f"{_TYPED[c]} AS {c}" if c in _TYPED else c for c in REPORT_COLUMNS
-) + f" FROM {MERGED})"
+
+def curated_of(source: str) -> str:
+    """Five typed columns, the rest as found, every row kept."""
+    columns = ", ".join(f"{_TYPED[c]} AS {c}" if c in _TYPED else c for c in REPORT_COLUMNS)
+    return f"(SELECT {columns} FROM {source})"
+
+
+CURATED = curated_of(MERGED)
 
 # Firearm rows with a usable point and their report year.
 FIREARM_POINTS = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs._sql import (
-    CURATED, INCOMES, POINT_LOOKUP, extremes, known_descent, label_of, valid_point,
+    CURATED, INCOMES, POINT_LOOKUP, extremes, geodesic_of, known_descent, label_of, valid_point,
 )
 from blotter.plans import victims as plan
 from blotter.plans import zips
@@ -88,6 +88,11 @@ def descent_by_income_range(spark: SparkSession, folder: str) -> DataFrame:
     return zips.descent_by_income_range(*_inputs(spark, folder), first_year=2015, last_year=2020)
 
 
+def complete_zip_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """A ZIP code for every usable report point, the nearest listed point's where it has none."""
+    return zips.complete_zip_lookup(curated_reports(spark, folder), read_revgeo(spark, folder))
+
+
 def zip_report_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per ZIP: 2015 matches, matches with a descent, median income."""
     return zips.zip_report_profile(*_inputs(spark, folder), year=2015)
@@ -206,3 +211,12 @@ SELECT lat, lon, count(*) AS rows, count(DISTINCT zipcode) AS zips, count(DISTIN
 FROM {POINT_LOOKUP} WHERE lat IS NOT NULL AND lon IS NOT NULL
 GROUP BY lat, lon HAVING count(*) >= 2
 """
+
+COMPLETE_ZIP_LOOKUP_SQL = f"""
+WITH points AS (SELECT lat, lon, count(*) AS reports FROM {CURATED} WHERE {valid_point()} GROUP BY lat, lon),
+pairs AS (SELECT p.*, l.zip5, {geodesic_of('p.lat', 'p.lon', 'l.lat', 'l.lon')} AS km
+          FROM points p CROSS JOIN (SELECT DISTINCT lat, lon, zip5 FROM {POINT_LOOKUP} WHERE lat IS NOT NULL AND lon IS NOT NULL) l),
+near AS (SELECT *, min(km) OVER (PARTITION BY lat, lon) AS distance_km FROM pairs)
+SELECT lat, lon, min(zip5) AS zip5, min(distance_km) AS distance_km, any_value(reports) AS reports
+FROM near WHERE km <= distance_km + 1e-6 GROUP BY lat, lon
+"""

@@ -268,9 +268,12 @@ def nearest_by_grid(
     lon: str = "lon",
     cell_deg: float = 0.05,
     growth: int = 4,
+    slack_km: float = 0.0,
 ) -> DataFrame:
     """Exact nearest stations (all ties) for station tables too large to ship.
 
+    With ``slack_km``, stations that much farther than the nearest tie with it.
+
     Works on the distinct points of ``facts``. Each round deals points and
     stations into grid cells and a point meets the stations of its own and the
     eight neighbouring cells (an equi-join on the cell). It is settled once its
@@ -329,10 +332,10 @@ def nearest_by_grid(
                        _outside_bound(F.col("lat"), cell_deg)).otherwise(F.lit(0.0))
         status = pending.join(best, ["lat", "lon"], "left").withColumn(
             # A point with no candidate yet has a NULL best: not done.
-            "_done", whole | F.coalesce(F.col("best_km") < bound * F.lit(1.0 - 1e-9), F.lit(False))
+            "_done", whole | F.coalesce(F.col("best_km") + F.lit(slack_km) < bound * F.lit(1.0 - 1e-9), F.lit(False))
         ).checkpoint()
         done = status.filter("_done").select("lat", "lon", "best_km")
-        settled = cand.join(done, ["lat", "lon"]).filter(F.col("distance_km") == F.col("best_km")).drop("best_km")
+        settled = cand.join(done, ["lat", "lon"]).filter(F.col("distance_km") <= F.col("best_km") + F.lit(slack_km)).drop("best_km")
         nearest = settled if nearest is None else nearest.unionByName(settled)
         pending = status.filter(~F.col("_done")).drop("best_km", "_done")
         cell_deg *= growth

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.digests import row_digest
 from blotter.schema import REPORT_COLUMNS
 from blotter.sources.csv import read_csv, write_csv
 
 YEAR_PARTITION = "report_year"
 
+_TYPES = {"date_rptd": "date", "date_occ": "date", "vict_age": "int", "lat": "double", "lon": "double"}
+CURATED_BY_YEAR = ", ".join([*(f"{c} {_TYPES.get(c, 'string')}" for c in REPORT_COLUMNS), f"{YEAR_PARTITION} int"])
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: str | None = None) -> None:
@@ -43,7 +47,58 @@ def write_by_report_year(spark: SparkSession, curated: DataFrame, path: str,
     """
     tagged = curated.select(*REPORT_COLUMNS).withColumn(YEAR_PARTITION, F.year("date_rptd"))
     write_table(tagged, path, mode, partition_by=YEAR_PARTITION)
-    return spark.read.parquet(path)
+    return read_by_report_year(spark, path)
+
+
+def read_by_report_year(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """The table of :func:`write_by_report_year`; with ``year``, only that year's partition."""
+    table = spark.read.schema(CURATED_BY_YEAR).parquet(path)
+    return table if year is None else table.filter(F.col(YEAR_PARTITION) == F.lit(year))
+
+
+def missing_rows(table: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Curated rows of ``delivered`` beyond the copies ``table`` already holds.
+
+    ``table`` is partitioned by report year, and only the years that
+    ``delivered`` touches are read. Equal rows are equal in every column, NULL
+    equal to NULL; a row held m times and delivered n times is missing
+    max(n - m, 0) times. The rows held are shuffled as digests alone.
+    """
+    # Adding 0.0 makes a negative zero equal to zero.
+    values = [F.col(c) + F.lit(0.0) if c in ("lat", "lon") else F.col(c) for c in REPORT_COLUMNS]
+    digest = row_digest(*values).alias("_row")
+    # A four-digit year at most each, so the list stays short.
+    years = [r[0] for r in delivered.select(F.year("date_rptd")).distinct().collect()]
+    touched = F.col(YEAR_PARTITION).isin([y for y in years if y is not None])
+    if None in years:
+        touched = touched | F.col(YEAR_PARTITION).isNull()
+    held = table.filter(touched).groupBy(digest).agg(F.count(F.lit(1)).alias("_held"))
+    rows = delivered.select(*REPORT_COLUMNS, digest).groupBy(*REPORT_COLUMNS, "_row").agg(F.count(F.lit(1)).alias("_sent"))
+    more = F.col("_sent") - F.coalesce(F.col("_held"), F.lit(0))
+    counted = rows.join(held, "_row", "left").withColumn("_more", more).filter("_more > 0")
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_more")))).select(*REPORT_COLUMNS)
+
+
+def merge_delivery(spark: SparkSession, delivered: DataFrame, path: str) -> DataFrame:
+    """Append to the table at ``path`` the delivered rows that it lacks; rows per report year.
+
+    Columns report_year, rows_before, rows_added, rows_after. Merging the same
+    delivery again, also after a run that stopped half-way, adds only what is
+    still missing.
+    """
+    table = read_by_report_year(spark, path)
+    # A few rows, kept from before the table grows.
+    before = rows_per_report_year(table).checkpoint()
+    after = rows_per_report_year(write_by_report_year(spark, missing_rows(table, delivered), path, mode="append"))
+    none = F.lit(0).cast("long")
+    both = before.select(YEAR_PARTITION, F.col("rows").alias("before"), none.alias("after")).unionByName(
+        after.select(YEAR_PARTITION, none.alias("before"), F.col("rows").alias("after"))
+    )
+    return both.groupBy(YEAR_PARTITION).agg(
+        F.sum("before").alias("rows_before"),
+        (F.sum("after") - F.sum("before")).alias("rows_added"),
+        F.sum("after").alias("rows_after"),
+    )
 
 
 def rows_per_report_year(by_year: DataFrame) -> DataFrame:
