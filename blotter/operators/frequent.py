@@ -1,52 +1,20 @@
-"""Frequent items in one pass: mergeable Misra-Gries summaries.
+"""Frequent items in one pass, from Spark's mergeable top-k sketch.
 
-Each partition keeps at most ``capacity`` counters while it streams through
-its rows (Arrow batches through ``mapInPandas``); the per-partition summaries
-are then summed by a ``groupBy``. Every estimate undercounts by at most
-N / (capacity + 1) in total, however the rows are partitioned, so
-
-* with a threshold of ``(support - error) * N`` every item holding at least
-  ``support * N`` rows is reported, and
-* an item holding fewer than ``(support - 2 * error) * N`` rows never is.
-
-Only the summaries (at most ``capacity`` rows per partition) are shuffled,
-never the rows themselves.
+Each task keeps a sketch of bounded size, and only the sketches are merged,
+never the rows. A sketch's estimate is never below the exact count and exceeds
+it by at most ``error`` of all rows, however the rows are partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries merge step: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summaries(keys: Sequence[str], capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch = pdf.groupby(list(keys), sort=False, dropna=False).size()
-            counts = batch if counts is None else counts.add(batch, fill_value=0)
-            counts = _prune(counts, capacity)
-        if counts is not None and len(counts):
-            out = counts.rename("_count").reset_index()
-            out["_count"] = out["_count"].astype("int64")
-            yield out
 
-    return summarise
+# A sketch that tracks m items errs by at most this share of the rows, over m.
+SKETCH_ERROR = 2.625
 
 
 def frequent_items(
@@ -58,22 +26,17 @@ def frequent_items(
 ) -> DataFrame:
     """Items (distinct ``keys`` tuples) holding about ``support`` of all rows.
 
-    ``error`` bounds each estimate's shortfall as a share of all rows; items
-    with at least ``support`` are always returned, items below
-    ``support - 2 * error`` never. Rows with a NULL key are not counted.
+    Items with at least ``support`` are always returned, items below
+    ``support - error`` never. Rows with a NULL key are not counted.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    capacity = int(1 / error)
-    items = df.select(*keys).dropna(subset=list(keys))
-    fields = [items.schema[k] for k in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in fields]
-        + [T.StructField("_count", T.LongType())]
+    items = df.select(*keys).dropna()
+    # The sketch takes plain values only, so a tuple travels as text.
+    texts = items.select(F.to_json(F.struct(*keys)).alias("item"))
+    most, tracked = math.ceil(1 / (support - error)), math.ceil(SKETCH_ERROR / error)
+    sketch = texts.agg(
+        F.expr(f"approx_top_k(item, {most}, {max(most, tracked)})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    summary = items.mapInPandas(_summaries(keys, capacity), schema)
-    merged = summary.groupBy(*keys).agg(F.sum("_count").alias(count_col))
-    # The row total is a plain count in the JVM (a scalar subquery), so the
-    # Python summary runs once.
-    total = items.agg(F.count(F.lit(1))).scalar()
-    return merged.filter(F.col(count_col) >= F.lit(support - error) * total).select(*keys, count_col)
+    found = sketch.select("total", F.inline("top")).filter(F.col("count") >= F.lit(support) * F.col("total"))
+    return found.select(F.from_json("item", items.schema).alias("key"), F.col("count").alias(count_col)).select("key.*", count_col)

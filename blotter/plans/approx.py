@@ -11,7 +11,7 @@ from blotter.operators.frequent import frequent_items
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Hot spots: points holding at least HOT_SUPPORT of all located rows; each
-# estimate is short by at most HOT_ERROR of them.
+# estimate exceeds the exact count by at most HOT_ERROR of them.
 HOT_SUPPORT = 0.005
 HOT_ERROR = 0.001
 
