@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 ROWS_AT_ONCE = 256
 BYTES_AT_ONCE = 8 << 20
@@ -69,3 +70,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple
             held = held[:, starts[-1] :]
     if held is not None and held.shape[1]:
         yield held, np.zeros(1, np.int64)
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``docs`` is called so."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

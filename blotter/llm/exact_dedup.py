@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrow import batches_of, bytes_of, rows_of
+from blotter.llm.arrow import batches_of, bytes_of, rows_of, unused_name
 
 #: Bytes of distinct text a task holds before it spills, and the files it spills to.
 TABLE_BYTES = 64 << 20
@@ -155,8 +155,8 @@ def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Of rows that repeat both key and text, one stays.
     """
-    groups = duplicate_groups(docs, key, text).select(F.col("digest").alias("kept_digest"), "keep_id")
-    rows = with_digest(docs, "text_digest", text)
-    same = (F.col("text_digest") == F.col("kept_digest")) & F.col(key).eqNullSafe(F.col("keep_id"))
-    kept = rows.join(groups, same, "left_semi")
-    return kept.dropDuplicates(["text_digest"]).drop("text_digest")
+    own, kept, keep_id = (unused_name(docs, name) for name in ("text_digest", "kept_digest", "keep_id"))
+    groups = duplicate_groups(docs, key, text).select(F.col("digest").alias(kept), F.col("keep_id").alias(keep_id))
+    same = (F.col(own) == F.col(kept)) & F.col(key).eqNullSafe(F.col(keep_id))
+    rows = with_digest(docs, own, text).join(groups, same, "left_semi")
+    return rows.dropDuplicates([own]).drop(own)

@@ -150,11 +150,11 @@ def fit(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", l
     return Model([r.lang for r in centres], centroids, np.array([r.lowest for r in centres]), idf)
 
 
-def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``language`` (a struct of ``lang_pred``, ``score`` and ``rejected``).
+def identify(docs: DataFrame, model: Model, text: str = "text", name: str = "language") -> DataFrame:
+    """``docs`` with column ``name`` (a struct of ``lang_pred``, ``score`` and ``rejected``).
 
     A null text, or one without a letter, is ``und`` with score 0 and rejected.
-    A column of ``docs`` that is called ``language`` is replaced.
+    A column of ``docs`` that is already called so is replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
@@ -163,8 +163,8 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for batch in batches:
             found = [known.value.predict(words) for (words,) in rows_of([batch.select([text])])]
             found = [dict(zip(("lang_pred", "score", "rejected"), row)) for row in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=[*batch.schema.names, "language"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=[*batch.schema.names, name])
 
-    docs = docs.drop("language")
+    docs = docs.drop(name)
     found = T.StructType.fromDDL("lang_pred string, score double, rejected boolean")
-    return docs.mapInArrow(predict, T.StructType([*docs.schema, T.StructField("language", found)]))
+    return docs.mapInArrow(predict, T.StructType([*docs.schema, T.StructField(name, found)]))

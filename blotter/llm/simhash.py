@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrow import batches_of, bytes_of, rows_of, whole_groups
+from blotter.llm.arrow import batches_of, bytes_of, rows_of, whole_groups, unused_name
 from blotter.workspace import fresh_folder
 
 BITS = 64
@@ -186,5 +186,6 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int =
     Keys are expected to be unique; rows that share a kept key all stay.
     """
     found = near_duplicates(docs, radius, shingle_words, key, text)
-    first = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("first"))
-    return docs.join(first, F.col(key).eqNullSafe(F.col("first")), "left_semi")
+    kept = unused_name(docs, "first")
+    first = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias(kept))
+    return docs.join(first, F.col(key).eqNullSafe(F.col(kept)), "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import bpe, exact_dedup, language, mixing, simhash
+from blotter.llm.arrow import unused_name
 from blotter.llm.jobs import DOCUMENTS, WORD_VOCABULARY, vocabulary_path
 from blotter.sources.tables import read_table
 from blotter.workspace import fresh_folder
@@ -18,7 +19,8 @@ from blotter.workspace import fresh_folder
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents without a letter or far from every language."""
     model = language.fit(docs, fresh_folder(spark, "languages"))
-    return language.identify(docs, model).where("not language.rejected").drop("language")
+    found = unused_name(docs, "language")
+    return language.identify(docs, model, name=found).where(~F.col(f"{found}.rejected")).drop(found)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
