@@ -4,14 +4,19 @@ A text becomes a vector of hashed letter n-grams (one to three letters, words
 apart), weighted by TF-IDF and normalised. The labelled texts of each language
 are clustered into a few centroids, so that a language may have more than one
 kind of text. A text gets the language of the centroid with the highest
-cosine, and is rejected when that is much lower than the centroid's own texts
-have.
+cosine.
+
+A text with few different n-grams has a low cosine in any language, so its
+closeness is the share it has of the highest cosine that so many n-grams can
+reach. A text is rejected when it is much less close than nearly all texts of
+the language are to the other texts of their cluster.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -26,8 +31,11 @@ SLOTS = 1 << 13
 CENTROIDS = 4
 #: Labelled texts drawn for each language to fit the centroids, about.
 FIT_TEXTS = 400
-#: A text is rejected below this share of its centroid's lowest own cosine.
-REJECT_SHARE = 0.25
+#: Texts that a centroid stands for at least, unless its language has fewer.
+CLUSTER_TEXTS = 5
+#: A text is rejected below this share of the closeness that all but LOW_PERCENT of the language's own texts have.
+REJECT_SHARE = 0.5
+LOW_PERCENT = 5
 #: n-grams below which a text is too short to be rejected for its distance.
 JUDGED_NGRAMS = 150
 UNKNOWN = "und"
@@ -65,31 +73,45 @@ def weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
 
 
-def cluster(vectors: np.ndarray, k: int = CENTROIDS, turns: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Up to k unit centroids of unit vectors, and the lowest cosine within each cluster."""
-    centroids = [vectors.mean(axis=0)]
-    while len(centroids) < min(k, len(vectors)):
-        centroids.append(vectors[np.argmin(np.max(vectors @ np.array(centroids).T, axis=1))])
-    centroids = np.array(centroids)
-    for _ in range(turns):
-        centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
-        cosine = vectors @ centroids.T
-        nearest = cosine.argmax(axis=1)
-        used = np.unique(nearest)
-        lowest = np.array([cosine[nearest == c, c].min() for c in used])
-        result = centroids[used], lowest
-        centroids = np.array([vectors[nearest == c].mean(axis=0) for c in used])
-    return result
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
+
+
+def cluster(vectors: np.ndarray, k: int = CENTROIDS, turns: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to k unit centroids of unit vectors, each vector's cluster, and its cosine with the rest of that cluster."""
+    centroids = vectors.mean(axis=0, keepdims=True)
+    while len(centroids) < k:
+        # The mean of the farthest tenth: a single odd text makes no centroid.
+        far = np.argsort(np.max(vectors @ unit(centroids).T, axis=1))[: max(1, len(vectors) // 10)]
+        centroids = np.vstack([centroids, vectors[far].mean(axis=0)])
+    for turn in itertools.count():
+        nearest = (vectors @ unit(centroids).T).argmax(axis=1)
+        sizes = np.bincount(nearest, minlength=len(centroids))
+        kept = np.flatnonzero(sizes >= min(CLUSTER_TEXTS, sizes.max()))
+        if turn >= turns and len(kept) == len(centroids):
+            break
+        centroids = np.array([vectors[nearest == c].sum(axis=0) for c in kept])
+    sums = np.array([vectors[nearest == c].sum(axis=0) for c in kept])
+    return unit(sums), nearest, (vectors * unit(sums[nearest] - vectors)).sum(axis=1)
+
+
+def highest_cosines(centroids: np.ndarray) -> np.ndarray:
+    """For each unit centroid, the highest cosine of a vector with 1, 2, ... entries that are not zero."""
+    return np.sqrt(np.cumsum(np.sort(centroids**2, axis=1)[:, ::-1], axis=1))
 
 
 @dataclass
 class Model:
-    """Fitted centroids: ``languages[i]`` is that of ``centroids[i]``, whose own texts reach ``lowest[i]``."""
+    """Fitted centroids: ``languages[i]`` is that of ``centroids[i]``, and texts less close than ``least[i]`` are rejected."""
 
     languages: list[str]
     centroids: np.ndarray
-    lowest: np.ndarray
+    least: np.ndarray
     idf: np.ndarray
+    highest: np.ndarray = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.highest = highest_cosines(self.centroids)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine (0 to 1) and whether the text is rejected."""
@@ -99,7 +121,8 @@ class Model:
         cosine = self.centroids @ weigh(counts, self.idf)
         best = int(cosine.argmax())
         score = min(max(float(cosine[best]), 0.0), 1.0)
-        far = counts.sum() >= JUDGED_NGRAMS and score < REJECT_SHARE * self.lowest[best]
+        close = score / self.highest[best, np.count_nonzero(counts) - 1]
+        far = counts.sum() >= JUDGED_NGRAMS and close < self.least[best]
         return self.languages[best], score, bool(far)
 
 
@@ -142,12 +165,16 @@ def fit(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", l
     idf = np.log((1 + sum(r.texts for r in spreads)) / (1 + having)) + 0.05
 
     def centre(group: pd.DataFrame) -> pd.DataFrame:
-        centroids, lowest = cluster(weigh(table(group), idf))
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype("<f8").tobytes() for c in centroids], "lowest": lowest})
-
-    centres = drawn.groupBy("lang").applyInPandas(centre, "lang string, centroid binary, lowest double").collect()
+        counts = table(group)
+        centroids, nearest, cosine = cluster(weigh(counts, idf))
+        close = cosine / highest_cosines(centroids)[nearest, np.count_nonzero(counts, axis=1) - 1]
+        close = close[counts.sum(axis=1) >= JUDGED_NGRAMS]
+        least = REJECT_SHARE * np.percentile(close, LOW_PERCENT) if len(close) else 0.0
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype("<f8").tobytes() for c in centroids], "least": least})
+
+    centres = drawn.groupBy("lang").applyInPandas(centre, "lang string, centroid binary, least double").collect()
     centroids = np.array([np.frombuffer(r.centroid, "<f8") for r in centres])
-    return Model([r.lang for r in centres], centroids, np.array([r.lowest for r in centres]), idf)
+    return Model([r.lang for r in centres], centroids, np.array([r.least for r in centres]), idf)
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text", name: str = "language") -> DataFrame:

@@ -37,6 +37,16 @@ def test_texts_without_letters_are_unknown(spark):
     assert language.identify(docs.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_texts_of_an_unlearned_language_are_rejected(spark, small, unlearned):
+    docs = spark.read.parquet(f"{small.replace('sf0.001', 'sf0.01')}/documents.parquet").where("lang is not null and length(text) > 100")
+    held_out = F.col("doc_id") % 3 == 0
+    model = language.fit(docs.where(~held_out & (F.col("lang") != unlearned)), fresh_folder(spark, "test"))
+    found = language.identify(docs.where(held_out | (F.col("lang") == unlearned)), model)
+    share = {r.new: r.share for r in found.groupBy((F.col("lang") == unlearned).alias("new")).agg(F.avg(F.col("language.rejected").cast("int")).alias("share")).collect()}
+    assert share[True] > 0.97 and share[False] < 0.02
+
+
 def test_scores_equal_the_formula(spark, monkeypatch):
     monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", 500)
     draw = random.Random(9)
