@@ -114,10 +114,14 @@ class Model:
         self.highest = highest_cosines(self.centroids)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, cosine (0 to 1) and whether the text is rejected."""
-        counts = ngram_counts(text) if text and self.languages else None
-        if counts is None:
-            return UNKNOWN, 0.0, True
+        """Language, cosine (0 to 1) and whether the text is rejected.
+
+        A model that knows no language has nothing to hold a text against, so
+        it rejects only texts without a letter.
+        """
+        counts = ngram_counts(text) if text else None
+        if counts is None or not self.languages:
+            return UNKNOWN, 0.0, counts is None
         cosine = self.centroids @ weigh(counts, self.idf)
         best = int(cosine.argmax())
         score = min(max(float(cosine[best]), 0.0), 1.0)
@@ -181,6 +185,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", name: str = "lan
     """``docs`` with column ``name`` (a struct of ``lang_pred``, ``score`` and ``rejected``).
 
     A null text, or one without a letter, is ``und`` with score 0 and rejected.
+    If the model knows no language, every other text is ``und`` with score 0 too, but stays.
     A column of ``docs`` that is already called so is replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)

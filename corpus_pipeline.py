@@ -17,7 +17,7 @@ from blotter.workspace import fresh_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents without a letter or far from every language."""
+    """Leave out documents without a letter or, if any document has a label, far from every language."""
     model = language.fit(docs, fresh_folder(spark, "languages"))
     found = unused_name(docs, "language")
     return language.identify(docs, model, name=found).where(~F.col(f"{found}.rejected")).drop(found)

@@ -25,3 +25,9 @@ def test_columns_of_any_name_pass_through_every_stage(spark, small, scratch):
             assert docs.columns == columns or name == corpus_pipeline.STAGES[-1][0]
         found[kind] = sorted(map(tuple, docs.collect()))
     assert found["plain"] and found["plain"] == found["wide"]
+
+
+def test_documents_without_any_label_stay(spark, scratch):
+    rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "andere Worte " * 30, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch).collect()) == [1, 4]
