@@ -7,7 +7,8 @@ extended to twice their length. Longer repeats consist of repeated windows of
 the asked length, so the doubling ends there.
 
 A window is removed if its words also start earlier: in a document with a
-smaller key, or before it in the same document.
+smaller key, or before it in the same document. Different texts may share a
+key, so places belong to a key and a digest of the text.
 """
 
 from __future__ import annotations
@@ -43,20 +44,21 @@ def halves(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def picked_halves(docs: DataFrame, length: int) -> DataFrame:
-    """The picked windows of ``length`` words: ``half`` (hash), ``key`` and ``place``."""
-    schema = pa.schema([("half", pa.int64()), ("key", pa.int64()), ("place", pa.int32())])
+    """The picked windows of ``length`` words: ``half`` (hash), ``key``, ``digest`` and ``place``."""
+    schema = pa.schema([("half", pa.int64()), ("key", pa.int64()), ("digest", pa.int64()), ("place", pa.int32())])
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, text in rows_of(bytes_of(batches, "text")):
+        for key, digest, text in rows_of(bytes_of(batches, "text")):
             half, places = halves(text or b"", length)
             if len(places):
                 places = np.unique(places)
                 codes = (half[places] >> np.uint64(64 - HALF_BITS)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes), pa.array(np.full(len(places), key)), pa.array(places.astype(np.int32))], schema=schema
+                    [pa.array(codes), *(pa.array(np.full(len(places), v)) for v in (key, digest)), pa.array(places.astype(np.int32))],
+                    schema=schema,
                 )
 
-    return docs.mapInArrow(pick, "half long, key long, place int")
+    return docs.mapInArrow(pick, "half long, key long, digest long, place int")
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,23 +74,25 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
         raise ValueError("window must be an even number of words")
     spark, length = docs.sparkSession, window // 2
     folder = fresh_folder(spark, "substrings")
-    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("key"), F.col(text).alias("text"))
+    order = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
+    rows = docs.select(order.alias("key"), F.xxhash64(F.col(text)).alias("digest"), F.col(text).alias("text"))
+    same = ["key", "digest"]
 
     picked_halves(rows, length).write.parquet(f"{folder}/halves")
     picks = spark.read.parquet(f"{folder}/halves")
     often = picks.groupBy("half").count().where("count > 1").select("half")
-    places = picks.join(often, "half").groupBy("key").agg(F.collect_set("place").alias("places"))
+    places = picks.join(often, "half").groupBy(same).agg(F.collect_set("place").alias("places"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        out = ((k, squeeze(t or b"")) for k, t in rows_of(bytes_of(batches, "text")))
-        yield from batches_of(out, pa.schema([("key", pa.int64()), ("packed", pa.binary())]))
+        out = ((k, d, squeeze(t or b"")) for k, d, t in rows_of(bytes_of(batches, "text")))
+        yield from batches_of(out, pa.schema([("key", pa.int64()), ("digest", pa.int64()), ("packed", pa.binary())]))
 
-    packed = rows.mapInArrow(pack, "key long, packed binary")
+    packed = rows.mapInArrow(pack, "key long, digest long, packed binary")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        for k, squeezed, candidates in rows_of(batches, 64):
+        for k, digest, squeezed, candidates in rows_of(batches, 64):
             half, places = halves(unpack(squeezed), length)
             starts = np.flatnonzero(np.isin(places, candidates))
             whole = doubled(half, length)[starts]
@@ -97,16 +101,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
             again[np.unique(whole, return_index=True)[1]] = False
             if len(starts):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(whole.view(np.int64)), pa.array(np.full(len(starts), k)), pa.array(starts.astype(np.int32)), pa.array(again)],
-                    names=["whole", "key", "start", "again"],
+                    [pa.array(whole.view(np.int64)), *(pa.array(np.full(len(starts), v)) for v in (k, digest)),
+                     pa.array(starts.astype(np.int32)), pa.array(again)],
+                    names=["whole", "key", "digest", "start", "again"],
                 )
 
-    windows = packed.join(places, "key").select("key", "packed", "places")
-    windows.mapInArrow(extend, "whole long, key long, start int, again boolean").write.parquet(f"{folder}/windows")
+    windows = packed.join(places, same).select("key", "digest", "packed", "places")
+    windows.mapInArrow(extend, "whole long, key long, digest long, start int, again boolean").write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     first = windows.groupBy("whole").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     removed = windows.join(first, "whole").where("again or key > first")
-    removed = removed.groupBy("key").agg(F.collect_set("start").alias("starts"))
+    removed = removed.groupBy(same).agg(F.collect_set("start").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -125,5 +130,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
         schema = pa.schema([("key", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
         yield from batches_of(out(), schema)
 
-    joined = packed.join(removed, "key", "left").select("key", "packed", "starts")
+    joined = packed.join(removed, same, "left").select("key", "packed", "starts")
     return joined.mapInArrow(cut, "key long, n_words long, n_removed long, kept binary").withColumnRenamed("key", key)

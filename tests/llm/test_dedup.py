@@ -142,3 +142,14 @@ def test_repeated_passages_are_removed_as_by_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, bytes(r.kept)) for r in found} == expected
     assert sum(n for _, n, _ in expected.values()) > 500
     assert substrings.remove_repeats(frame(spark, texts).limit(0)).count() == 0
+
+
+def test_texts_that_share_a_key_lose_only_their_own_repeats(spark):
+    passage, other = " ".join(f"p{i}" for i in range(25)), " ".join(f"q{i}" for i in range(25))
+    long = " ".join(f"n{i}" for i in range(60))
+    rows = [(1, passage), (2, f"{long} {passage}"), (2, other), (2, "short"), (None, f"{long} x {other} y {other}"), (None, "a b"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted((r.doc_id or 0, r.n_words, r.n_removed, bytes(r.kept).decode()) for r in substrings.remove_repeats(docs).collect())
+    # Those without a key come first, so key 2 loses what they and key 1 have.
+    assert found == sorted([(1, 25, 0, passage), (2, 85, 85, ""), (2, 25, 25, ""), (2, 1, 0, "short"),
+                            (0, 112, 25, f"{long} x {other} y"), (0, 2, 0, "a b"), (0, 0, 0, "")])
