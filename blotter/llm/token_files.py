@@ -8,8 +8,9 @@ read alone. A folder holds
 * ``dictionary.zstd``: the shared dictionary (absent when there was too little
   text to train one),
 * ``<name>.tokens``: a shard: the frames, then its offset index (key, frame
-  offset, id count per document), then a fixed-size footer with the index's
-  place, the number of documents and the SHA-256 of the dictionary,
+  offset, id count per document), then a fixed-size footer with the number of
+  documents without a key (they come first), the index's place, the number of
+  documents and the SHA-256 of the dictionary,
 * ``manifest.json``: the shards in key order. It is written last and lists one
   file for each task that ended well, so files of lost attempts don't count.
 
@@ -46,8 +47,10 @@ DICTIONARY_BYTES = 64 << 10
 CACHED_PIECES = 1_300_000
 PIECES_AT_ONCE = 100
 
-_MAGIC = b"TOKENS01"
-_FOOTER = "<QQ32s8s"
+_MAGIC = b"TOKENS02"
+#: Marks shards whose footer begins with the index's place, as every document has a key.
+_ALL_KEYED = b"TOKENS01"
+_FOOTER = "<QQQ32s8s"
 _INDEX = np.dtype([("key", "<i8"), ("offset", "<u8"), ("bytes", "<u4"), ("ids", "<u4")])
 _MANIFEST, _DICTIONARY = "manifest.json", "dictionary.zstd"
 
@@ -115,7 +118,7 @@ def encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], spec: str, end: bytes) -> Iterator[tuple[int, bytes]]:
+def _encoded(batches: Iterable[pa.RecordBatch], spec: str, end: bytes) -> Iterator[tuple[int | None, bytes]]:
     known = encoder(spec)
     for batch in batches:
         for i in range(0, batch.num_rows, 256):
@@ -150,8 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
     ``vocabulary`` is the path of a byte-level vocabulary file on the driver;
     each document's ids end with ``end_id``. The key is an integer. A null
     text counts as empty; rows that share a key are written each, in order of
-    their text; rows without a key have no place in the order and raise an
-    error. Other columns are left out.
+    their text; rows without a key come first. Other columns are left out.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -169,18 +171,17 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
         name = f"{uuid.uuid4().hex}.tokens"
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         pack = zstandard.ZstdCompressor(level=1, dict_data=shared).compress
-        index, at, ids_written = [], 0, 0
+        index, at, ids_written, keyless = [], 0, 0, 0
         with store.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as out:
             for k, ids in _encoded(batches, spec.value, end):
-                if k is None:
-                    raise ValueError("a document without a key has no place in the token files")
                 frame = pack(ids)
                 out.write(frame)
-                index.append((k, at, len(frame), len(ids) // 4))
+                keyless += k is None
+                index.append((k or 0, at, len(frame), len(ids) // 4))
                 at += len(frame)
                 ids_written += len(ids) // 4
             out.write(np.array(index, _INDEX).tobytes())
-            out.write(struct.pack(_FOOTER, at, len(index), hashlib.sha256(dictionary).digest(), _MAGIC))
+            out.write(struct.pack(_FOOTER, keyless, at, len(index), hashlib.sha256(dictionary).digest(), _MAGIC))
         if index:
             written = [TaskContext.get().partitionId(), name, len(index), ids_written]
             yield pa.RecordBatch.from_pylist([dict(zip(("part", "name", "documents", "ids"), written))])
@@ -200,8 +201,10 @@ class Shard:
         self.file = store.open_input_file(f"{root}/{name}")
         size = self.file.size()
         footer = struct.calcsize(_FOOTER)
-        index, n, used, magic = struct.unpack(_FOOTER, self.file.read_at(footer, size - footer))
-        if magic != _MAGIC:
+        self.keyless, index, n, used, magic = struct.unpack(_FOOTER, self.file.read_at(footer, size - footer))
+        if magic == _ALL_KEYED:
+            self.keyless = 0
+        elif magic != _MAGIC:
             raise ValueError(f"{name} is not a token file")
         self.index = np.frombuffer(self.file.read_at(n * _INDEX.itemsize, index), _INDEX)
         dictionary = b""
@@ -219,11 +222,11 @@ class Shard:
         entry = self.index[i]
         return self.unpack(self.file.read_at(int(entry["bytes"]), int(entry["offset"])))
 
-    def documents(self) -> Iterator[tuple[int, bytes]]:
+    def documents(self) -> Iterator[tuple[int | None, bytes]]:
         """Every document's key and ids, in order."""
         self.file.seek(0)
-        for entry in self.index:
-            yield int(entry["key"]), self.unpack(self.file.read(int(entry["bytes"])))
+        for i, entry in enumerate(self.index):
+            yield None if i < self.keyless else int(entry["key"]), self.unpack(self.file.read(int(entry["bytes"])))
 
 
 def manifest(folder: str) -> list[dict]:

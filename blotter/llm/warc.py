@@ -7,7 +7,9 @@ fields included, finds where each member's bytes lie, and reads records by
 their byte range. Nothing is extracted.
 
 Records with equal payloads are stored once: the one with the smallest key is
-a ``response``, the others are ``revisit`` records that refer to it.
+a ``response``, the others are ``revisit`` records that refer to it. Pages may
+share a key: the record that a revisit refers to has its payload digest too.
+Pages without a key are always stored whole.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.arrow import batches_of, bytes_of, rows_of
@@ -30,6 +32,7 @@ from blotter.llm.token_files import open_folder
 
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 _ID = "urn:page:"
+_NO_KEY = "none"
 #: One second for all records: an archive written again is the same.
 WRITTEN_AT = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -39,13 +42,13 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page: int, url: str, payload: bytes, refers_to: int | None) -> bytes:
+def record(page: int | None, url: str, payload: bytes, refers_to: int | None) -> bytes:
     """A WARC record of a page; a revisit keeps the HTTP headers and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{_ID}{page}>",
+        "WARC-Record-ID": f"<{_ID}{_NO_KEY if page is None else page}>",
         "WARC-Target-URI": "".join(url.split()),
         "WARC-Date": WRITTEN_AT,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -124,17 +127,21 @@ class Package:
             yield parse_record(gzip.decompress(self.read(WARC_MEMBER, entry["offset"], entry["length"])))
 
 
+def content_digest(payload: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col(payload), F.lit("")), 256))
+
+
 def earlier_copies(pages: DataFrame, key: str, payload: str, least_bytes: int) -> DataFrame:
-    """(``copy``, ``refers_to``) for pages whose payload a page with a smaller key has.
+    """(``copy``, ``digest``, ``refers_to``) for pages whose payload a page with a smaller key has.
 
     Only keys and digests are shuffled; a payload that a large share of the
     pages has is summed up before the shuffle.
     """
-    content = F.coalesce(F.col(payload), F.lit(""))
-    rows = pages.select(F.col(key).alias("copy"), F.unhex(F.sha2(content, 256)).alias("digest"), F.octet_length(content).alias("bytes"))
+    size = F.octet_length(F.coalesce(F.col(payload), F.lit("")))
+    rows = pages.select(F.col(key).alias("copy"), content_digest(payload).alias("digest"), size.alias("bytes"))
     rows = rows.where(F.col("bytes") >= least_bytes).drop("bytes")
     first = rows.groupBy("digest").agg(F.min("copy").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return rows.join(first, "digest").where("copy > refers_to").select("copy", "refers_to")
+    return rows.join(first, "digest").where("copy > refers_to").select("copy", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
@@ -148,8 +155,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     store, root = open_folder(folder)
     store.create_dir(root, recursive=True)
     copies = earlier_copies(pages, key, payload, least_bytes).distinct()
-    rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), F.col(payload).alias("payload"))
-    rows = rows.join(copies, F.col("page") == F.col("copy"), "left").select("page", "url", "payload", "refers_to")
+    rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), F.col(payload).alias("payload"), content_digest(payload).alias("digest"))
+    rows = rows.join(copies.withColumnRenamed("copy", "page"), ["page", "digest"], "left").select("page", "url", "payload", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
@@ -159,7 +166,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 for page, address, content, refers_to in rows_of(bytes_of(batches, "payload")):
                     packed = gzip.compress(record(page, address or "", content or b"", refers_to), 4, mtime=0)
                     member.write(packed)
-                    index.append(f"{page} {WRITTEN_AT} " + json.dumps({"offset": at, "length": len(packed)}))
+                    index.append(f"{_NO_KEY if page is None else page} {WRITTEN_AT} " + json.dumps({"offset": at, "length": len(packed)}))
                     at += len(packed)
             package.writestr(INDEX_MEMBER, "\n".join(index))
         if index:
@@ -195,8 +202,9 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
     return packages.mapInArrow(read, ", ".join(f"{name} {kind}" for name, _, kind in fields))
 
 
-def _page(record_id: str) -> int:
-    return int(record_id[1 + len(_ID) : -1])
+def _page(record_id: str) -> int | None:
+    page = record_id[1 + len(_ID) : -1]
+    return None if page == _NO_KEY else int(page)
 
 
 def archive(spark: SparkSession, pages: DataFrame, folder: str, **columns) -> DataFrame:

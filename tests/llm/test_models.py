@@ -141,6 +141,14 @@ def test_archives_hold_every_page(spark):
     assert warc.archive(spark, pages.limit(0), fresh_folder(spark, "test")).count() == 0
 
 
+def test_archives_keep_payloads_of_shared_and_null_keys(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c"), (None, "c")]
+    pages = spark.createDataFrame([(i, "http://a", h) for i, h in rows], "page_id long, url string, html string")
+    found = [(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in warc.archive(spark, pages, fresh_folder(spark, "test")).collect()]
+    expected = [(1, None, b"a"), (2, 1, None), (2, None, b"b"), (None, None, b"a"), (None, None, b"c"), (None, None, b"c")]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_packages_are_read_in_place(wide, monkeypatch):
     if wide:  # as for archives beyond 4 GB: sizes and offsets only in ZIP64 fields

@@ -5,7 +5,6 @@ import random
 import struct
 import zlib
 
-import pytest
 from tokenizers import Tokenizer
 
 from blotter.llm import bpe, token_files
@@ -65,6 +64,10 @@ def test_empty_tables(spark, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/tokens").count() == 0
 
 
-def test_a_document_without_a_key_is_refused(spark, scratch):
-    with pytest.raises(Exception, match="without a key"):
-        token_files.write_token_files(spark.createDataFrame([(None, "a", "")], SCHEMA), f"{scratch}/tokens", BYTES)
+def test_documents_without_a_key_come_first(spark, scratch):
+    library = Tokenizer.from_file(BYTES)
+    rows = [(3, "c", ""), (None, "b", ""), (0, "d", ""), (-(1 << 63), "e", ""), (None, "a", "")]
+    token_files.write_token_files(spark.createDataFrame(rows, SCHEMA).repartition(3), f"{scratch}/tokens", BYTES)
+    found = sorted(token_files.read_token_files(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
+    texts = [library.decode(struct.unpack(f"<{r.n_tokens}I", r.token_ids)[:-1]) for r in found]
+    assert [(r.doc_id, t) for r, t in zip(found, texts)] == [(None, "a"), (None, "b"), (-(1 << 63), "e"), (0, "d"), (3, "c")]
