@@ -33,6 +33,8 @@ from blotter.llm.arrow import batches_of, rows_of
 
 #: Word encodings each worker keeps; beyond it the cache starts afresh.
 CACHED_WORDS = 500_000
+#: Longer words are encoded each time, so the cache stays within some hundred megabytes.
+CACHED_CHARACTERS = 64
 
 #: Runs without Unicode white space (Python's own class also has U+001C to U+001F).
 _CHUNK = re.compile("[^\t-\r \x85\xa0  -     　]+")
@@ -116,15 +118,19 @@ class Codec(dict):
                 continue
             # ASCII needs no tables; beyond it, those of the library that others read the ids with.
             for word in self.words(part.lower() if part.isascii() else self.normal(part)):
-                if word not in self.known:
+                if (packed := self.known.get(word)) is None:
                     raw = word.encode()
                     symbols = [*map(self.inner.__getitem__, raw[:-1]), self.last[raw[-1]]]
-                    self.known[word] = array("I", merge(symbols, self.ranks, self.merged)).tobytes()
-                ids.append(self.known[word])
+                    packed = array("I", merge(symbols, self.ranks, self.merged)).tobytes()
+                    if len(word) <= CACHED_CHARACTERS:
+                        self.known[word] = packed
+                ids.append(packed)
         if len(self) >= CACHED_WORDS:
             self.clear()
             self.known.clear()
-        self[chunk] = packed = b"".join(ids)
+        packed = b"".join(ids)
+        if len(chunk) <= CACHED_CHARACTERS:
+            self[chunk] = packed
         return packed
 
     def encode(self, text: str) -> bytes:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, exact_dedup, language, mixing, ngram_lm, simhash, substrings, token_files, topk, warc
+from blotter.llm import bpe, exact_dedup, language, mixing, ngram_lm, packing, simhash, substrings, token_files, topk, warc
 from blotter.sources.tables import read_table
 from blotter.workspace import fresh_folder
 
@@ -42,11 +42,20 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of a document's ids lies among sequences of at most 2,048, with its checksum."""
+    encoded = bpe.encode_documents(read_table(spark, folder, DOCUMENTS), vocabulary_path(WORD_VOCABULARY))
+    packed = packing.pack_documents(encoded, size=2048, end_id=1)
+    pieces = packed.select("sequence_id", "token_ids", F.explode("pieces").alias("piece")).select("*", "piece.*")
+    ids = F.substring("token_ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return pieces.select("doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, by its source's target."""
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "source", "text")
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
-    planned = mixing.plan_copies(sized, F.col("words"))
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"), F.xxhash64("text").alias("digest"))
+    planned = mixing.plan_copies(sized, F.col("words"), drawn_by=("doc_id", "digest"))
     return planned.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -132,7 +132,7 @@ class Model:
 
 def fit(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", language: str = "lang",
         texts: int = FIT_TEXTS) -> Model:
-    """Fit centroids on about ``texts`` whole texts of each language, drawn by a hash of their key.
+    """Fit centroids on about ``texts`` whole texts of each language, drawn by a hash of key and text.
 
     Rows without a label or a letter are left out; without any labelled row the
     model knows no language. The drawn texts' n-gram counts are kept below
@@ -145,7 +145,7 @@ def fit(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", l
     if not sizes:
         return Model([], np.zeros((0, SLOTS)), np.zeros(0), np.zeros(SLOTS))
     share = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, texts / n))))
-    draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64("key", "text"), 11) / F.lit(float(1 << 53))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = ((lang, ngram_counts(words or "")) for lang, words in rows_of(batches))

@@ -3,7 +3,7 @@
 The size of every source is summed, each source gets a target from its
 weight, and the ratio of target to size is the source's repetition rate.
 A document is then taken floor(rate) times, plus once more with a probability
-equal to the rate's fraction, decided by a hash of its key. So reruns agree,
+equal to the rate's fraction, decided by a hash of it. So reruns agree,
 and nothing but one small row per source is gathered.
 """
 
@@ -47,21 +47,22 @@ def source_targets(sources: DataFrame, most: int = 3) -> DataFrame:
     return leveled.withColumn("target", F.least(limit.cast("double"), level * F.col("weight"))).drop("level")
 
 
-def plan_copies(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
+def plan_copies(docs: DataFrame, size: Column, drawn_by: tuple[str, ...] = ("doc_id", "text"), source: str = "source",
                 weights: tuple[int, ...] = (1, 2, 3), most: int = 3, seed: int = 11) -> DataFrame:
     """Every row of ``docs`` with how often the mix takes it.
 
     Returns ``row`` (the document as a struct, so no column name can clash),
     ``size``, ``source_size``, ``target`` and ``copies``. Null sources form one
     source. A source whose documents are all empty has target 0 and is not
-    taken. Rows that share a key are taken equally often.
+    taken. The draw depends on the columns ``drawn_by``: rows equal in all of
+    them are taken equally often, rows that share only a null key are not.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(key).alias("key"), size.alias("size"))
+    draw = F.shiftrightunsigned(F.xxhash64(*drawn_by, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), draw.alias("draw"), size.alias("size"))
     sizes = docs.select(F.col(source).alias("source"), size.alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(cycled_weights(sizes, weights), most).withColumnRenamed("source", "target_source")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
     planned = rows.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
     return planned.select("row", "size", "source_size", "target", copies.alias("copies"))
 

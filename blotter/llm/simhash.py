@@ -95,17 +95,20 @@ def link(prints: np.ndarray, radius: int, level: int = 1) -> Iterator[tuple[np.n
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``print`` (the fingerprint's bits as a signed long) of every whole text; null counts as empty."""
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    """``key``, ``digest`` (a hash) and ``print`` (the fingerprint's bits as a signed long) of every whole text.
+
+    A null text has the fingerprint of an empty one.
+    """
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
 
     def simhash(batches):
         for batch in bytes_of(batches, "text"):
-            schema = pa.schema([batch.schema.field(0), pa.field("print", pa.int64())])
-            out = ((k, int(np.uint64(fingerprint(t or b"", shingle_words)).astype(np.int64))) for k, t in rows_of([batch]))
+            schema = pa.schema([batch.schema.field(0), batch.schema.field(1), pa.field("print", pa.int64())])
+            out = ((*row, int(np.uint64(fingerprint(t or b"", shingle_words)).astype(np.int64))) for *row, t in rows_of([batch]))
             yield from batches_of(out, schema)
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(simhash, f"key {kind}, print long").withColumnRenamed("key", key)
+    return rows.mapInArrow(simhash, f"key {kind}, digest long, print long")
 
 
 def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
@@ -168,24 +171,32 @@ def near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int = 3, ke
     Rows that repeat a key are in the result as often. A null key is never
     a component's smallest unless all its keys are null.
     """
+    return _grouped(docs, radius, shingle_words, key, text).select(F.col("key").alias(key), "print", "component_id")
+
+
+def _grouped(docs: DataFrame, radius: int, shingle_words: int, key: str, text: str) -> DataFrame:
+    """Fingerprints with ``root``, which names the component, and its smallest key."""
     folder = fresh_folder(docs.sparkSession, "simhash")
     fingerprints(docs, shingle_words, key, text).write.parquet(f"{folder}/prints")
     prints = docs.sparkSession.read.parquet(f"{folder}/prints")
-    distinct = prints.groupBy("print").agg(F.min(key).alias("first"))
+    distinct = prints.groupBy("print").agg(F.min("key").alias("first"))
     roots = components(near_links(distinct.select("print"), radius), folder)
     placed = distinct.join(roots, distinct["print"] == roots["member"], "left")
     placed = placed.select("print", "first", F.coalesce("root", "print").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = placed.join(smallest, "root").select("print", "component_id")
-    return prints.join(groups, "print").select(key, "print", "component_id")
+    groups = placed.join(smallest, "root").select("print", "root", "component_id")
+    return prints.join(groups, "print")
 
 
 def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the smallest key of each component of near-duplicates.
 
-    Keys are expected to be unique; rows that share a kept key all stay.
+    A null key comes after all others, and different texts under one key are
+    told apart by a hash. Rows that repeat both the kept key and its text all stay.
     """
-    found = near_duplicates(docs, radius, shingle_words, key, text)
-    kept = unused_name(docs, "first")
-    first = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias(kept))
-    return docs.join(first, F.col(key).eqNullSafe(F.col(kept)), "left_semi")
+    found = _grouped(docs, radius, shingle_words, key, text)
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "digest")).alias("row"))
+    kept, digest = unused_name(docs, "kept"), unused_name(docs, "digest")
+    first = first.select(F.col("row.key").alias(kept), F.col("row.digest").alias(digest))
+    same = F.col(key).eqNullSafe(F.col(kept)) & (F.xxhash64(F.col(text)) == F.col(digest))
+    return docs.join(first, same, "left_semi")

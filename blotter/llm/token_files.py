@@ -46,6 +46,8 @@ DICTIONARY_BYTES = 64 << 10
 #: Pieces of text whose ids each worker keeps; beyond it the cache starts afresh.
 CACHED_PIECES = 1_300_000
 PIECES_AT_ONCE = 100
+#: Longer pieces are encoded each time, so the cache stays within some hundred megabytes.
+CACHED_CHARACTERS = 64
 
 _MAGIC = b"TOKENS02"
 #: Marks shards whose footer begins with the index's place, as every document has a key.
@@ -55,9 +57,16 @@ _INDEX = np.dtype([("key", "<i8"), ("offset", "<u8"), ("bytes", "<u4"), ("ids",
 _MANIFEST, _DICTIONARY = "manifest.json", "dictionary.zstd"
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder's full URI: Spark reads a path without a scheme on the cluster's default file system."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    default = hadoop.FileSystem.getDefaultUri(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop.Path(folder).makeQualified(default, hadoop.Path("/")).toString()
+
+
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's URI (or plain local path) and its path there."""
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+    """The file system of a folder's full URI and its path there."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 class Encoder(dict):
@@ -84,14 +93,18 @@ class Encoder(dict):
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
+    def __missing__(self, piece: str) -> bytes:
+        return self.whole(" " + piece)
+
     def learn(self, pieces: set[str]) -> None:
         if len(self) + len(pieces) > CACHED_PIECES:
-            known = pieces.intersection(self)
-            kept = {piece: self[piece] for piece in known}
+            kept = {piece: self[piece] for piece in pieces if piece in self}
             self.clear()
             self.update(kept)
         plain = []
-        for piece in pieces.difference(self):
+        for piece in [piece for piece in pieces if piece not in self]:
+            if len(piece) > CACHED_CHARACTERS:
+                continue
             if " " in piece:
                 self[piece] = self.whole(" " + piece)
             else:
@@ -155,6 +168,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
     text counts as empty; rows that share a key are written each, in order of
     their text; rows without a key come first. Other columns are left out.
     """
+    folder = qualified(docs.sparkSession, folder)
     with open(vocabulary, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
     end = struct.pack("<I", end_id)
@@ -186,7 +200,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, key: str =
             written = [TaskContext.get().partitionId(), name, len(index), ids_written]
             yield pa.RecordBatch.from_pylist([dict(zip(("part", "name", "documents", "ids"), written))])
 
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
+    # By the texts' beginnings too, so that rows without a key are spread.
+    order = ["key", F.substring("text", 1, 40)]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text")
     shards = ordered.mapInArrow(write, "part long, name string, documents long, ids long").collect()
     listed = [{"name": s.name, "documents": s.documents, "ids": s.ids} for s in sorted(shards)]
     with store.open_output_stream(f"{root}/{_MANIFEST}") as out:
@@ -230,7 +246,7 @@ class Shard:
 
 
 def manifest(folder: str) -> list[dict]:
-    """The shards of a folder in key order."""
+    """The shards of a folder (a full URI) in key order."""
     store, root = open_folder(folder)
     with store.open_input_file(f"{root}/{_MANIFEST}") as file:
         return json.loads(file.read())["shards"]
@@ -238,6 +254,7 @@ def manifest(folder: str) -> list[dict]:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document: ``doc_id``, ``start`` (ids before it in all shards), ``n_tokens``, ``token_ids``."""
+    folder = qualified(spark, folder)
     shards, start = [], 0
     for shard in manifest(folder):
         shards.append((shard["name"], start))

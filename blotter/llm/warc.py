@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.arrow import batches_of, bytes_of, rows_of
-from blotter.llm.token_files import open_folder
+from blotter.llm.token_files import open_folder, qualified
 
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 _ID = "urn:page:"
@@ -152,6 +152,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     URL. Payloads of fewer than ``least_bytes`` are always stored. The list of
     packages names one file for each task that ended well.
     """
+    folder = qualified(pages.sparkSession, folder)
     store, root = open_folder(folder)
     store.create_dir(root, recursive=True)
     copies = earlier_copies(pages, key, payload, least_bytes).distinct()
@@ -183,6 +184,7 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
     ``payload_digest``, ``payload_bytes`` (of the full payload, also where a
     revisit leaves it out) and ``payload`` (null for a revisit).
     """
+    folder = qualified(packages.sparkSession, folder)
     fields = [("page_id", pa.int64(), "long"), ("url", pa.string(), "string"), ("record_type", pa.string(), "string"),
               ("refers_to", pa.int64(), "long"), ("payload_digest", pa.string(), "string"),
               ("payload_bytes", pa.int64(), "long"), ("payload", pa.binary(), "binary")]

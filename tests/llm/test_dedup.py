@@ -119,6 +119,14 @@ def test_near_duplicates_of_texts(spark):
     assert simhash.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_without_a_key_leave_one(spark):
+    draw = random.Random(3)
+    long = [f"w{draw.randrange(10**6)}" for _ in range(3000)]
+    rows = [(None, " ".join(long)), (None, " ".join([*long[:-1], "x"])), (None, "alone here"), (4, "a b c"), (None, "a B c"), (4, "other words")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {r.text for r in kept} >= {"alone here", "a b c", "other words"}
+
+
 def test_repeated_passages_are_removed_as_by_brute_force(spark):
     draw = random.Random(6)
     passages = [[f"p{i}w{j % (7 + i)}" for j in range(30)] for i in range(6)]

@@ -110,6 +110,21 @@ def test_mixing_follows_the_targets(spark):
     assert mixing.mix_documents(docs.limit(0), mixing.word_count(F.col("text"))).count() == 0
 
 
+def test_documents_without_a_key_are_mixed_apart(spark):
+    rows = [(None, "a", f"w{i} x") for i in range(3000)] + [(i, "b", "one two") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    planned = mixing.plan_copies(docs, mixing.word_count(F.col("text"))).where("row.source = 'a'")
+    taken, target = planned.agg(F.sum(F.col("copies") * F.col("size")), F.first("target")).first()
+    assert abs(taken - target) < 0.1 * target
+
+
+def test_texts_without_a_key_are_drawn_apart(spark):
+    docs = spark.createDataFrame([(None, f"some words {i}", "en") for i in range(3000)], "doc_id long, text string, lang string")
+    folder = fresh_folder(spark, "test")
+    language.fit(docs, folder, texts=100)
+    assert 50 < spark.read.parquet(f"{folder}/fit").count() < 200
+
+
 def test_search_equals_brute_force(spark):
     draw = random.Random(4)
     rows = [(i, [draw.randrange(-3, 4) for _ in range(6)]) for i in range(230)] + [(900, None), (None, [1] * 6)]

@@ -71,3 +71,24 @@ def test_documents_without_a_key_come_first(spark, scratch):
     found = sorted(token_files.read_token_files(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)
     texts = [library.decode(struct.unpack(f"<{r.n_tokens}I", r.token_ids)[:-1]) for r in found]
     assert [(r.doc_id, t) for r, t in zip(found, texts)] == [(None, "a"), (None, "b"), (-(1 << 63), "e"), (0, "d"), (3, "c")]
+
+
+def test_plain_paths_lie_on_the_default_file_system(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    assert token_files.qualified(spark, "/data/tokens") == "file:/data/tokens"
+    conf.set("fs.defaultFS", "hdfs://names:8020")
+    try:
+        assert token_files.qualified(spark, "/data/tokens") == "hdfs://names:8020/data/tokens"
+        assert token_files.qualified(spark, "s3a://bucket/tokens") == "s3a://bucket/tokens"
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_long_pieces_are_encoded_but_not_kept():
+    with open(BYTES, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    texts = ["a " + "xyz" * 1000 + " b", "a " + "xyz" * 1000 + "\t" * 90 + " b"]
+    library = Tokenizer.from_file(BYTES)
+    assert encoder.encode(texts) == [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in library.encode_batch(texts)]
+    assert max(map(len, encoder)) <= token_files.CACHED_CHARACTERS
