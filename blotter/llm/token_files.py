@@ -26,6 +26,8 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -97,10 +99,6 @@ class Encoder(dict):
         return self.whole(" " + piece)
 
     def learn(self, pieces: set[str]) -> None:
-        if len(self) + len(pieces) > CACHED_PIECES:
-            kept = {piece: self[piece] for piece in pieces if piece in self}
-            self.clear()
-            self.update(kept)
         plain = []
         for piece in [piece for piece in pieces if piece not in self]:
             if len(piece) > CACHED_CHARACTERS:
@@ -118,11 +116,26 @@ class Encoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the library gives them without special tokens added."""
-        # A text that holds a special token is one piece.
-        split = [[text] if any(s in text for s in self.special) else self.cut(text) for text in texts]
-        first = [self.whole(pieces.pop(0)) for pieces in split]
-        self.learn(set().union(*split))
-        return [start + b"".join(map(self.__getitem__, pieces)) for start, pieces in zip(first, split)]
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        split, missing = [], set()
+        for text in texts:
+            # A text that holds a special token is one piece.
+            first, *pieces = [text] if any(s in text for s in self.special) else text.split(" ")
+            ids = list(map(self.get, pieces))
+            new = set(compress(pieces, map(not_, ids)))
+            if any(not piece or piece[0].isspace() for piece in new):  # cut before white space
+                first, *pieces = self.cut(text)
+                ids = list(map(self.get, pieces))
+                new = set(compress(pieces, map(not_, ids)))
+            missing |= new
+            split.append((self.whole(first), ids, list(compress(pieces, map(not_, ids)))))
+        self.learn(missing)
+        return [first + b"".join(self._filled(ids, late)) for first, ids, late in split]
+
+    def _filled(self, ids: list[bytes | None], late: list[str]) -> list[bytes]:
+        learned = map(self.__getitem__, late)
+        return [known or next(learned) for known in ids] if late else ids
 
 
 @lru_cache(maxsize=1)
