@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, exact_dedup, language, mixing, ngram_lm, packing, simhash, substrings, token_files, topk, warc
+from blotter.llm import audit, bpe, exact_dedup, language, mixing, ngram_lm, packing, phrases, simhash, substrings, token_files, topk, warc
 from blotter.sources.tables import read_table
 from blotter.workspace import fresh_folder
 
@@ -51,6 +51,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(read_table(spark, folder, DOCUMENTS))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes at each step of every order of the filters."""
+    return audit.filter_orders(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "labels"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, by its source's target."""
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "source", "text")

@@ -41,7 +41,7 @@ def from_planes(raw: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(np.frombuffer(raw, np.uint8).reshape(width, -1).T.tobytes(), kind)
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def runs_of_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of a task in runs of about ``SHARD_BYTES`` of text."""
     held: list[pa.RecordBatch] = []
     size = 0
@@ -69,7 +69,7 @@ def write_shards(docs: DataFrame, text: str, folder: str, *also: str) -> DataFra
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for table in _texts(batches):
+        for table in runs_of_text(batches):
             row, texts = table["row"].combine_chunks(), table["text"].cast(pa.large_string()).combine_chunks()
             ends = np.frombuffer(texts.buffers()[1], "<i8")[texts.offset : texts.offset + len(texts) + 1]
             raw = memoryview(texts.buffers()[2] or b"")[ends[0] : ends[-1]]
