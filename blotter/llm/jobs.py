@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import audit, bpe, exact_dedup, language, mixing, ngram_lm, packing, phrases, simhash, substrings, token_files, topk, warc
+from blotter.llm import audit, bpe, exact_dedup, language, mixing, ngram_lm, packing, phrases, simhash, substrings, token_files, topk, warc, word_ids
 from blotter.sources.tables import read_table
 from blotter.workspace import fresh_folder
 
@@ -44,7 +44,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of a document's ids lies among sequences of at most 2,048, with its checksum."""
-    encoded = bpe.encode_documents(read_table(spark, folder, DOCUMENTS), vocabulary_path(WORD_VOCABULARY))
+    encoded = word_ids.encode_by_library(read_table(spark, folder, DOCUMENTS), vocabulary_path(WORD_VOCABULARY))
     packed = packing.pack_documents(encoded, size=2048, end_id=1)
     pieces = packed.select("sequence_id", "token_ids", F.explode("pieces").alias("piece")).select("*", "piece.*")
     ids = F.substring("token_ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))

@@ -7,7 +7,7 @@ import zlib
 
 from tokenizers import Tokenizer
 
-from blotter.llm import bpe, token_files
+from blotter.llm import bpe, token_files, word_ids
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -35,6 +35,16 @@ def test_encoding_and_decoding_equal_the_library(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_ids_equal_the_library(spark):
+    library = Tokenizer.from_file(WORDS)
+    rows = [(i, t, "clash") for i, t in enumerate([*texts(), "Hé. he, HE! a\x01b. \x01", "x. " + "y" * 90 + ". z?! É. É ."])]
+    found = word_ids.encode_by_library(spark.createDataFrame(rows, SCHEMA), WORDS).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        ids = library.encode(rows[row.doc_id][1] or "", add_special_tokens=False).ids
+        assert row.token_ids == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_token_files_hold_the_library_s_ids_in_key_order(spark, scratch):
     library = Tokenizer.from_file(BYTES)
     rows = [(7 * i % 1000, t, "clash") for i, t in enumerate(texts())]
