@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import permutations
 
 import numpy as np
@@ -38,6 +38,10 @@ MOST_CAPITALS_PERCENT = 10
 SPECIAL = b"#$%&*|"
 FILTERS = "ABCDE"
 
+#: Bytes of text in a shard and for each range of hashes.
+SHARD_BYTES = 4 << 20
+RANGE_BYTES = 32 << 20
+
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 #: Bytes that go on with a character; the others count the characters.
 _CONTINUED = bytes(range(0x80, 0xC0))
@@ -83,59 +87,68 @@ def corpus_numbers(words: bytes, found: list[dict] | None) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *parts])[np.unique(from_planes(words, "<u8"), return_inverse=True)[1]]
 
 
-def term_matrix(docs: DataFrame, key: str = "doc_id", text: str = "text", part: str = "lang") -> DataFrame:
-    """The document-term matrix of ``docs`` in shards.
+def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shards whose words have the corpus's numbers."""
+    for batch in batches:
+        terms = []
+        for local, words, found in zip(*(batch.column(name) for name in ("terms", "words", "found"))):
+            numbers = corpus_numbers(words.as_py(), found.as_py())
+            terms.append(planes(numbers[from_planes(local.as_py(), "<i8")]))
+        columns = [batch.column("rows"), batch.column("starts"), pa.array(terms, pa.binary()), batch.column("counts")]
+        yield pa.RecordBatch.from_arrays(columns, names=["rows", "starts", "terms", "counts"])
 
-    A shard has ``rows`` (a struct per document), ``starts`` (where each row's
-    entries begin, and the end of the last), ``terms`` (word numbers that hold
-    for the whole corpus) and ``counts``; the last three are 64-bit integers
-    as ``planes`` packs them. Words end at ASCII white space and are told apart
-    by case.
-    """
+
+def _judged(matrix: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document of a matrix with the filters it fails, by the sum and the number of its entries."""
+    schema = pa.schema([("key", pa.int64()), ("part", pa.string()), ("digest", pa.binary()), ("failed", pa.int32())])
+    for batch in matrix:
+        for rows, starts, counts in zip(*(batch.column(name) for name in ("rows", "starts", "counts"))):
+            starts = from_planes(starts.as_py(), "<i8")
+            sums = np.append(0, np.cumsum(from_planes(counts.as_py(), "<i8")))[starts]
+            words, distinct = np.diff(sums).tolist(), np.diff(starts).tolist()
+            yield from batches_of((
+                (row["key"], row["part"], row["digest"],
+                 (n < LEAST_WORDS) + 2 * (100 * kinds < LEAST_DISTINCT_PERCENT * n) + 4 * row["capitals"] + 8 * row["special"])
+                for row, n, kinds in zip(rows.as_py(), words, distinct)
+            ), schema)
+
+
+def _counted_shards(docs: DataFrame, key: str, text: str, part: str) -> DataFrame:
+    """The matrix with word numbers of each shard's own, and what the corpus answers to its words."""
     folder = fresh_folder(docs.sparkSession, "term_matrix")
     source = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(part), F.lit("")).alias("part"),
                          F.coalesce(F.col(text), F.lit("")).alias("text"))
     local = T.StructType.fromDDL(f"shard string, size long, rows {_ROWS}, starts binary, terms binary, counts binary, words binary")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = ((uuid.uuid4().hex, table["text"].nbytes, *count_terms(table)) for table in runs_of_text(batches))
+        shards = ((uuid.uuid4().hex, table["text"].nbytes, *count_terms(table)) for table in runs_of_text(batches, SHARD_BYTES))
         yield from batches_of(shards, to_arrow_schema(local))
 
     source.mapInArrow(count, local).write.parquet(folder)
     shards = docs.sparkSession.read.parquet(folder)
-    found = exchange(shards, ranges_for(shards), offer_words, lambda entries, place: place, "words")
-    numbered = with_answers(shards, found, "found").select("rows", "starts", "terms", "counts", "words", "found")
-    matrix = T.StructType.fromDDL(f"rows {_ROWS}, starts binary, terms binary, counts binary")
+    found = exchange(shards, ranges_for(shards, RANGE_BYTES), offer_words, lambda entries, place: place, "words")
+    return with_answers(shards, found, "found").select("rows", "starts", "terms", "counts", "words", "found")
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = []
-            for local_terms, words, answers in zip(*(batch.column(name) for name in ("terms", "words", "found"))):
-                numbers = corpus_numbers(words.as_py(), answers.as_py())
-                terms.append(planes(numbers[from_planes(local_terms.as_py(), "<i8")]))
-            columns = [batch.column("rows"), batch.column("starts"), pa.array(terms, pa.binary()), batch.column("counts")]
-            yield pa.RecordBatch.from_arrays(columns, names=matrix.names)
 
-    return numbered.mapInArrow(number, matrix)
+def term_matrix(docs: DataFrame, key: str = "doc_id", text: str = "text", part: str = "lang") -> DataFrame:
+    """The document-term matrix of ``docs`` in shards.
 
+    A shard has ``rows`` (a struct per document), ``starts`` (where each row's
+    entries begin, and the end of the last), ``terms`` (word numbers that hold
+    for the whole corpus) and ``counts``; the last three are 64-bit integers
+    as ``planes`` packs them. Words end at ASCII white space and are told apart
+    by case.
+    """
+    return _counted_shards(docs, key, text, part).mapInArrow(_numbered, f"rows {_ROWS}, starts binary, terms binary, counts binary")
 
-def failed_filters(matrix: DataFrame) -> DataFrame:
-    """``key``, ``part``, ``digest`` (of the text) and ``failed`` (bits 0 to 3 for filters A to D) of every document."""
-    schema = pa.schema([("key", pa.int64()), ("part", pa.string()), ("digest", pa.binary()), ("failed", pa.int32())])
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, starts, counts in zip(*batch.columns):
-                starts = from_planes(starts.as_py(), "<i8")
-                sums = np.append(0, np.cumsum(from_planes(counts.as_py(), "<i8")))[starts]
-                words, distinct = np.diff(sums).tolist(), np.diff(starts).tolist()
-                yield from batches_of((
-                    (row["key"], row["part"], row["digest"],
-                     (n < LEAST_WORDS) + 2 * (100 * kinds < LEAST_DISTINCT_PERCENT * n) + 4 * row["capitals"] + 8 * row["special"])
-                    for row, n, kinds in zip(rows.as_py(), words, distinct)
-                ), schema)
+def failed_filters(docs: DataFrame, key: str = "doc_id", text: str = "text", part: str = "lang") -> DataFrame:
+    """``key``, ``part``, ``digest`` (of the text) and ``failed`` (bits 0 to 3 for filters A to D) of every document.
 
-    return matrix.select("rows", "starts", "counts").mapInArrow(judge, "key long, part string, digest binary, failed int")
+    The matrix is read where it is made, so that one worker holds a shard at a time.
+    """
+    counted = _counted_shards(docs, key, text, part)
+    return counted.mapInArrow(lambda batches: _judged(_numbered(batches)), "key long, part string, digest binary, failed int")
 
 
 def filter_orders(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", part: str = "lang") -> DataFrame:
@@ -154,7 +167,7 @@ def filter_orders(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     labelled if any of their rows is.
     """
     marks = labels.groupBy(F.col(key).alias("key")).agg(F.max("quality").alias("good"), F.max("toxic").alias("toxic"))
-    rows = failed_filters(term_matrix(docs, key, text, part)).join(marks, "key", "left")
+    rows = failed_filters(docs, key, text, part).join(marks, "key", "left")
     same = ["digest", "part", "failed", "good", "toxic"]
     # Equal texts fail the same filters, so few groups are left of each text, however often it occurs.
     groups = rows.groupBy(*same, "key").count().groupBy(*same).agg(

@@ -19,10 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrow import batches_of
 from blotter.llm.shards import Offer, answers_of, exchange, ranges_for, texts_of, with_answers, write_shards
 from blotter.llm.words import mix, word_hashes
 from blotter.workspace import fresh_folder
@@ -30,6 +30,10 @@ from blotter.workspace import fresh_folder
 #: Phrases end at these characters, and at line breaks.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
+#: Bytes of text in a shard and for each range of hashes. Every word starts up to ``depth`` phrases,
+#: so both are smaller than where words are offered once.
+SHARD_BYTES = 4 << 20
+RANGE_BYTES = 8 << 20
 #: Bits of the phrase hashes that decide which phrases are counted exactly; fewer bits let more through.
 HASH_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
@@ -87,13 +91,13 @@ class Shard:
         self.names: list[tuple[str, bytes]] = [("", b"")]
         known: dict[str, Vocabulary] = {}
         ends = bytes.maketrans(ENDS, b"." * len(ENDS))
-        parts = [np.zeros(1, np.int64)]
+        parts = [np.zeros(1, np.int32)]
         for text, row in zip(texts_of(texts), rows):
             language = row["language"]
             if language not in known:
                 known[language] = Vocabulary(self.names, language)
             words = text.lower().translate(ends).replace(b".", b" . ").split()
-            parts += [np.fromiter(map(known[language].__getitem__, words), np.int64, len(words)), np.zeros(1, np.int64)]
+            parts += [np.fromiter(map(known[language].__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
         self.words = np.concatenate(parts)
         self.levels = list(Index(self.words, depth).levels())
         codes = word_hashes([f"{language} ".encode() + word for language, word in self.names])[self.words]
@@ -110,21 +114,24 @@ class Shard:
         counts = np.concatenate([level.counts for level in self.levels])
         return codes, np.bincount(place, weights=counts, minlength=len(codes)).astype(np.int64)
 
-    def frequent(self, found: list[dict]) -> Iterator[tuple[str, int, bytes, int]]:
-        """Language, words, phrase and count where the corpus may have enough; all words of a language as phrase of none."""
-        codes = np.unique(np.concatenate(self.codes))
-        enough = answers_of(found).astype(bool)
-        totals: dict[str, int] = {}
-        for word, count in zip(self.words[self.levels[0].places].tolist(), self.levels[0].counts.tolist()):
-            language = self.names[word][0]
-            totals[language] = totals.get(language, 0) + count
-        for language, count in totals.items():
-            yield language, 0, b"", count
+    def frequent(self, found: list[dict]) -> Iterator[pa.RecordBatch]:
+        """Phrases that the corpus may have often enough; all words of a language count as a phrase of none."""
+        codes, enough = np.unique(np.concatenate(self.codes)), answers_of(found).astype(bool)
+        languages, names = (pa.array(column) for column in zip(*self.names))
+        names = names.cast(pa.string())
+        totals = pa.table({"lang": languages.take(pa.array(self.words[self.words > 0])), "n": self.words[self.words > 0]})
+        totals = totals.group_by("lang").aggregate([("n", "count")])
+        yield _counted(totals["lang"].combine_chunks(), 0, pa.array([""] * len(totals)), totals["n_count"].combine_chunks())
         for length, (level, code) in enumerate(zip(self.levels, self.codes), 1):
             kept = np.flatnonzero(enough[np.searchsorted(codes, code)])
-            words = self.words[level.places[kept][:, None] + np.arange(length)].tolist()
-            for phrase, count in zip(words, level.counts[kept].tolist()):
-                yield self.names[phrase[0]][0], length, b" ".join([self.names[word][1] for word in phrase]), count
+            words = [pa.array(self.words[level.places[kept] + i]) for i in range(length)]
+            phrases = pc.binary_join_element_wise(*map(names.take, words), " ")
+            yield _counted(languages.take(words[0]), length, phrases, pa.array(level.counts[kept]))
+
+
+def _counted(languages: pa.Array, length: int, phrases: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+    columns = [languages, pa.array(np.full(len(counts), length, np.int32)), phrases, counts]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "count"])
 
 
 def phrase_counts(docs: DataFrame, depth: int, least: int, text: str = "text", language: str = "lang") -> DataFrame:
@@ -135,23 +142,22 @@ def phrase_counts(docs: DataFrame, depth: int, least: int, text: str = "text", l
     """
     folder = fresh_folder(docs.sparkSession, "phrases")
     rows = docs.select(F.coalesce(F.col(language), F.lit(UNKNOWN)).alias("language"), F.col(text).alias("text"))
-    shards = write_shards(rows, "text", f"{folder}/shards", "language")
+    shards = write_shards(rows, "text", f"{folder}/shards", "language", limit=SHARD_BYTES)
 
     def enough(entries: Offer, place: np.ndarray) -> np.ndarray:
         return (np.bincount(place, weights=entries[1]) >= least)[place]
 
-    found = exchange(shards, ranges_for(shards), lambda texts, rows: Shard(texts, rows, depth).offer(), enough, "texts", "rows")
-    schema = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.binary()), ("count", pa.int64())])
+    found = exchange(shards, ranges_for(shards, RANGE_BYTES), lambda texts, rows: Shard(texts, rows, depth).offer(), enough, "texts", "rows")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 texts, rows, found = (column[i].as_py() for column in batch.columns)
-                yield from batches_of(Shard(texts, rows, depth).frequent(found), schema)
+                yield from Shard(texts, rows, depth).frequent(found)
 
     spelled = with_answers(shards, found, "found").select("texts", "rows", "found")
-    counted = spelled.mapInArrow(spell, "lang string, words int, phrase binary, count long")
-    totals = counted.groupBy("lang", "words", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("count"))
+    counted = spelled.mapInArrow(spell, "lang string, words int, phrase string, count long")
+    totals = counted.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
     totals.where(f"words = 0 or count >= {int(least)}").write.parquet(f"{folder}/counts")
     return docs.sparkSession.read.parquet(f"{folder}/counts")
 

@@ -41,8 +41,8 @@ def from_planes(raw: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(np.frombuffer(raw, np.uint8).reshape(width, -1).T.tobytes(), kind)
 
 
-def runs_of_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of a task in runs of about ``SHARD_BYTES`` of text."""
+def runs_of_text(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """The rows of a task in runs of about ``limit`` bytes of text."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
@@ -50,14 +50,14 @@ def runs_of_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
             part = batch.slice(start, 32)
             held.append(part)
             size += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
-            if size >= SHARD_BYTES:
+            if size >= limit:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 
 
-def write_shards(docs: DataFrame, text: str, folder: str, *also: str) -> DataFrame:
+def write_shards(docs: DataFrame, text: str, folder: str, *also: str, limit: int = SHARD_BYTES) -> DataFrame:
     """Write ``docs`` to ``folder`` as shards and return them.
 
     A shard has ``shard`` (its name), ``size`` (bytes of text), ``rows`` (an
@@ -69,7 +69,7 @@ def write_shards(docs: DataFrame, text: str, folder: str, *also: str) -> DataFra
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for table in runs_of_text(batches):
+        for table in runs_of_text(batches, limit):
             row, texts = table["row"].combine_chunks(), table["text"].cast(pa.large_string()).combine_chunks()
             ends = np.frombuffer(texts.buffers()[1], "<i8")[texts.offset : texts.offset + len(texts) + 1]
             raw = memoryview(texts.buffers()[2] or b"")[ends[0] : ends[-1]]
@@ -92,9 +92,9 @@ def texts_of(packed: bytes) -> list[bytes]:
     return [raw[a:b] for a, b in zip([8 * (int(n) + 1), *ends], ends)]
 
 
-def ranges_for(shards: DataFrame) -> int:
-    """How many ranges of hashes suit the shards' volume."""
-    return (shards.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES + 1
+def ranges_for(shards: DataFrame, each: int = RANGE_BYTES) -> int:
+    """How many ranges of hashes the shards need, with one for ``each`` so many bytes of text."""
+    return (shards.agg(F.sum("size")).first()[0] or 0) // each + 1
 
 
 def exchange(shards: DataFrame, ranges: int, offer: Callable[..., Offer], combine: Callable[[Offer, np.ndarray], np.ndarray],

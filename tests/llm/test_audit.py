@@ -17,8 +17,8 @@ def failed(text, before):
 
 
 def test_orders_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_BYTES", 3000)
-    monkeypatch.setattr(shards, "RANGE_BYTES", 9000)
+    monkeypatch.setattr(audit, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(audit, "RANGE_BYTES", 9000)
     draw = random.Random(6)
     texts = [None, "", "", "ÀÉ É", "#", "A" * 500]
     for _ in range(160):
@@ -59,7 +59,7 @@ def test_orders_equal_brute_force(spark, monkeypatch):
 
 
 def test_word_numbers_hold_for_the_whole_corpus(spark, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_BYTES", 40)
+    monkeypatch.setattr(audit, "SHARD_BYTES", 40)
     texts = [f"same w{i % 7} w{i % 5} same" for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' as lang")
     numbers = {}

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from blotter.llm import phrases, shards
+from blotter.llm import phrases
 
 
 def expected(rows, longest, least, top):
@@ -34,8 +34,8 @@ def expected(rows, longest, least, top):
 
 
 def test_phrases_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_BYTES", 600)
-    monkeypatch.setattr(shards, "RANGE_BYTES", 2000)
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 600)
+    monkeypatch.setattr(phrases, "RANGE_BYTES", 2000)
     draw = random.Random(3)
     units = ["new york", "New York city", "a", "b", "c", "É é", "ad hoc", "x\x00y", "the", "the", "."]
     ends = [" ", " ", " ", "\t ", ", ", "\n", "! ", "  "]
