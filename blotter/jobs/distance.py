@@ -21,6 +21,11 @@ def firearm_reports_with_points(spark: SparkSession, folder: str) -> DataFrame:
     return _firearms(curated_reports(spark, folder))
 
 
+def proposed_station_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the same number of stations would stand nearest to the firearm reports."""
+    return plan.proposed_station_sites(*_inputs(spark, folder))
+
+
 def assigned_station_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every report with its area's station."""
     return plan.assigned_station_join(*_inputs(spark, folder))

@@ -12,12 +12,14 @@ shuffle, and that carries equal (row, station) pairs once, with their count.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesy import geodesic_km, vincenty_km
 from blotter.functions.parsing import signed_int
 from blotter.operators.joins import check_strategy
+from blotter.operators.placing import place_sites
 from blotter.operators.sites import (
     all_station_pairs as _all_pairs,
     assign_stations,
@@ -244,3 +246,31 @@ def _nearest_vs_assigned_on_grid(curated: DataFrame, stations: DataFrame) -> Dat
         F.count(F.when(~F.coalesce(F.col("_own_near"), F.lit(False)), F.lit(1))).alias("elsewhere"),
         F.avg(F.col("own_km") - F.col("row_km")).alias("mean_gap_km"),
     )
+
+
+def proposed_station_sites(curated: DataFrame, stations: DataFrame, max_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
+    """Where as many stations as there are now would stand nearest to the firearm reports.
+
+    One row per site: site (from 1), lat, lon, reports (rows nearest to it, ties
+    to the lower number) and their mean distance. Reports are no farther away
+    on average than from the present stations, and moving one site anywhere
+    would lower the mean by less than 1 %. With fewer distinct points than
+    stations each point is a site. The table may hold ``max_sites`` stations.
+    """
+    rows = prepare_stations(stations).select("station_lat", "station_lon").limit(max_sites + 1).collect()
+    if len(rows) > max_sites:
+        raise ValueError(f"more than {max_sites} stations")
+    present = np.array([row for row in rows if None not in row], float).reshape(-1, 2)
+    # Read many times; a point with thousands of reports is one row.
+    points = firearm_points(curated).filter("lat <= 90").groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
+    places = place_sites(points, present, len(rows)).tolist()
+    schema = "site int, lat double, lon double"
+    sites = curated.sparkSession.createDataFrame([(i, *place) for i, place in enumerate(places, 1)], schema)
+    if not places:
+        return sites.select("*", F.lit(0).cast("long").alias("reports"), F.lit(None).cast("double").alias("mean_km"))
+    known = F.array(*(F.struct(F.lit(lat).alias("lat"), F.lit(lon).alias("lon"), F.lit(i).alias("site")) for i, (lat, lon) in enumerate(places, 1)))
+    away = F.transform(known, lambda s: F.struct(geodesic_km(F.col("lat"), F.col("lon"), s["lat"], s["lon"]).alias("km"), s["site"].alias("site")))
+    nearest = points.select("weight", F.array_min(away).alias("near")).groupBy(F.col("near.site").alias("site")).agg(
+        F.sum("weight").alias("reports"), (F.sum(F.col("near.km") * F.col("weight")) / F.sum("weight")).alias("mean_km")
+    )
+    return sites.join(nearest, "site", "left").select(*sites.columns, F.coalesce("reports", F.lit(0)).alias("reports"), "mean_km")
