@@ -101,29 +101,31 @@ class Shard:
         self.words = np.concatenate(parts)
         self.levels = list(Index(self.words, depth).levels())
         codes = word_hashes([f"{language} ".encode() + word for language, word in self.names])[self.words]
-        self.codes = []
+        hashed = []
         for length, level in enumerate(self.levels):
             code = codes[level.places]
             for i in range(1, length + 1):
                 code = mix(code, codes[level.places + i])
-            self.codes.append(code & HASH_BITS)
+            hashed.append(code & HASH_BITS)
+        #: Distinct hashes, and which of them each phrase has, level after level.
+        self.codes, self.places = np.unique(np.concatenate(hashed), return_inverse=True)
 
     def offer(self) -> Offer:
         """Hashes of all phrases with their counts."""
-        codes, place = np.unique(np.concatenate(self.codes), return_inverse=True)
         counts = np.concatenate([level.counts for level in self.levels])
-        return codes, np.bincount(place, weights=counts, minlength=len(codes)).astype(np.int64)
+        return self.codes, np.bincount(self.places, weights=counts, minlength=len(self.codes)).astype(np.int64)
 
     def frequent(self, found: list[dict]) -> Iterator[pa.RecordBatch]:
         """Phrases that the corpus may have often enough; all words of a language count as a phrase of none."""
-        codes, enough = np.unique(np.concatenate(self.codes)), answers_of(found).astype(bool)
+        enough = answers_of(found).astype(bool)[self.places]
         languages, names = (pa.array(column) for column in zip(*self.names))
         names = names.cast(pa.string())
         totals = pa.table({"lang": languages.take(pa.array(self.words[self.words > 0])), "n": self.words[self.words > 0]})
         totals = totals.group_by("lang").aggregate([("n", "count")])
         yield _counted(totals["lang"].combine_chunks(), 0, pa.array([""] * len(totals)), totals["n_count"].combine_chunks())
-        for length, (level, code) in enumerate(zip(self.levels, self.codes), 1):
-            kept = np.flatnonzero(enough[np.searchsorted(codes, code)])
+        ends = np.cumsum([len(level.places) for level in self.levels])
+        for length, (level, own) in enumerate(zip(self.levels, np.split(enough, ends[:-1])), 1):
+            kept = np.flatnonzero(own)
             words = [pa.array(self.words[level.places[kept] + i]) for i in range(length)]
             phrases = pc.binary_join_element_wise(*map(names.take, words), " ")
             yield _counted(languages.take(words[0]), length, phrases, pa.array(level.counts[kept]))
