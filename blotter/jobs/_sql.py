@@ -26,6 +26,10 @@ def int_of(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END)"
 
 
+def signed_of(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END)"
+
+
 def double_of(c: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
@@ -119,14 +123,14 @@ FIREARM_POINTS = (
 )
 
 STATIONS = (
-    f"(SELECT {int_of('prec')} AS prec, division, {double_of('y')} AS station_lat, "
+    f"(SELECT {signed_of('prec')} AS prec, division, {double_of('y')} AS station_lat, "
     f"{double_of('x')} AS station_lon FROM stations)"
 )
 
 ASSIGNED_PAIRS = (
     f"(SELECT f.dr_no, f.area, f.lat, f.lon, f.year, s.prec, s.division, "
     f"{geodesic_of('f.lat', 'f.lon', 's.station_lat', 's.station_lon')} AS distance_km "
-    f"FROM {FIREARM_POINTS} f JOIN {STATIONS} s ON {int_of('f.area')} = s.prec)"
+    f"FROM {FIREARM_POINTS} f JOIN {STATIONS} s ON {signed_of('f.area')} = s.prec)"
 )
 
 ALL_PAIRS = (

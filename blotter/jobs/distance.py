@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs._sql import (
-    ALL_PAIRS, ASSIGNED_PAIRS, CURATED, FIREARM_POINTS, STATIONS, geodesic_of, int_of,
+    ALL_PAIRS, ASSIGNED_PAIRS, CURATED, FIREARM_POINTS, STATIONS, geodesic_of, signed_of,
 )
 from blotter.plans import distance as plan
 from blotter.plans.curate import curated_reports, firearm_reports_with_points as _firearms
@@ -104,8 +104,8 @@ def nearest_station_changes_by_year(spark: SparkSession, folder: str) -> DataFra
 FIREARM_REPORTS_WITH_POINTS_SQL = f"SELECT dr_no, weapon_used_cd, area, lat, lon, year FROM {FIREARM_POINTS}"
 
 ASSIGNED_STATION_JOIN_SQL = f"""
-SELECT r.dr_no, {int_of('r.area')} AS area, s.prec, s.division, s.station_lat, s.station_lon
-FROM {CURATED} r JOIN {STATIONS} s ON {int_of('r.area')} = s.prec
+SELECT r.dr_no, {signed_of('r.area')} AS area, s.prec, s.division, s.station_lat, s.station_lon
+FROM {CURATED} r JOIN {STATIONS} s ON {signed_of('r.area')} = s.prec
 """
 
 ASSIGNED_PAIR_DISTANCE_SQL = f"SELECT dr_no, lat, lon, prec, division, distance_km FROM {ASSIGNED_PAIRS}"
@@ -167,7 +167,7 @@ NEAREST_VS_ASSIGNED_BY_DIVISION_SQL = f"""
 SELECT s.division, count(*) AS reports,
        count(*) FILTER (WHERE {geodesic_of('r.lat', 'r.lon', 's.station_lat', 's.station_lon')} <> r.row_km) AS elsewhere,
        avg({geodesic_of('r.lat', 'r.lon', 's.station_lat', 's.station_lon')} - r.row_km) AS mean_gap_km
-FROM {_ROW_NEAREST} r JOIN {STATIONS} s ON {int_of('r.area')} = s.prec
+FROM {_ROW_NEAREST} r JOIN {STATIONS} s ON {signed_of('r.area')} = s.prec
 GROUP BY s.division
 """
 
@@ -175,6 +175,6 @@ NEAREST_STATION_CHANGES_BY_YEAR_SQL = f"""
 SELECT year, count(*) AS reports, count(*) FILTER (WHERE own_km <> row_km) AS elsewhere,
        count(*) FILTER (WHERE own_km <> row_km) / count(*) AS share
 FROM (SELECT r.year, r.row_km, {geodesic_of('r.lat', 'r.lon', 's.station_lat', 's.station_lon')} AS own_km
-      FROM {_ROW_NEAREST} r JOIN {STATIONS} s ON {int_of('r.area')} = s.prec)
+      FROM {_ROW_NEAREST} r JOIN {STATIONS} s ON {signed_of('r.area')} = s.prec)
 GROUP BY year
 """

@@ -1,7 +1,8 @@
 """Curated-table writers over a folder of stored tables.
 
-Each run writes into a fresh folder under the session's checkpoint folder
-(``spark.checkpoint.dir``) and returns the written table read back.
+Each job writes to ``path``, where later jobs find the table; with
+``mode="overwrite"`` a run replaces what an earlier one left there. Without a
+path, a run takes a fresh folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,33 +17,33 @@ from blotter.sources.tables import read_extracts
 from blotter.workspace import fresh_folder
 
 
-def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_reports(spark: SparkSession, folder: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Merge both extracts into the curated Parquet table."""
     return plan.ingest_reports(
-        spark, curated_reports(spark, folder), fresh_folder(spark, "curated"), mode="overwrite"
+        spark, curated_reports(spark, folder), path or fresh_folder(spark, "curated"), mode
     )
 
 
-def curated_reports_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def curated_reports_by_year(spark: SparkSession, folder: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write the curated table partitioned by report year; rows per partition."""
     written = plan.write_by_report_year(
-        spark, curated_reports(spark, folder), fresh_folder(spark, "curated_by_year"), mode="overwrite"
+        spark, curated_reports(spark, folder), path or fresh_folder(spark, "curated_by_year"), mode
     )
     return plan.rows_per_report_year(written)
 
 
-def merge_redelivered_reports(spark: SparkSession, folder: str) -> DataFrame:
+def merge_redelivered_reports(spark: SparkSession, folder: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write the early extract as the lasting table, then merge the late one into it."""
     early, late = (curate_reports(extract) for extract in read_extracts(spark, folder))
-    path = fresh_folder(spark, "lasting")
-    plan.write_by_report_year(spark, early, path)
+    path = path or fresh_folder(spark, "lasting")
+    plan.write_by_report_year(spark, early, path, mode)
     return plan.merge_delivery(spark, late, path)
 
 
-def csv_roundtrip_reports(spark: SparkSession, folder: str) -> DataFrame:
+def csv_roundtrip_reports(spark: SparkSession, folder: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write the curated table as header CSV and read it back as text."""
     return plan.csv_roundtrip(
-        spark, curated_reports(spark, folder), fresh_folder(spark, "curated_csv"), mode="overwrite"
+        spark, curated_reports(spark, folder), path or fresh_folder(spark, "curated_csv"), mode
     )
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs._sql import (
-    CURATED, INCOMES, POINT_LOOKUP, extremes, geodesic_of, known_descent, label_of, valid_point,
+    CURATED, INCOMES, MERGED, POINT_LOOKUP, extremes, geodesic_of, known_descent, label_of, signed_of, valid_point,
 )
 from blotter.plans import victims as plan
 from blotter.plans import zips
-from blotter.plans.curate import curated_reports
+from blotter.plans.curate import curated_reports, merged_reports
 from blotter.plans.curate import victims_of_year as _victims_of_year
 from blotter.sources.tables import read_revgeo, read_zip_income
 
@@ -30,7 +30,7 @@ def descent_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def victim_age_by_descent(spark: SparkSession, folder: str) -> DataFrame:
     """Victim age profile per labelled descent."""
-    return plan.victim_age_by_descent(curated_reports(spark, folder))
+    return plan.victim_age_by_descent(merged_reports(spark, folder))
 
 
 def victims_of_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +122,8 @@ SELECT year, {label_of('vict_descent')} AS victim_descent, crime_total FROM (
 
 VICTIM_AGE_BY_DESCENT_SQL = f"""
 SELECT {label_of('vict_descent')} AS victim_descent, count(*) AS victims,
-       avg(vict_age) AS mean_age, min(vict_age) AS min_age, max(vict_age) AS max_age
-FROM {CURATED} WHERE {known_descent()} AND vict_age >= 1 GROUP BY ALL
+       avg(age) AS mean_age, min(age) AS min_age, max(age) AS max_age
+FROM (SELECT vict_descent, {signed_of('vict_age')} AS age FROM {MERGED}) WHERE {known_descent()} AND age >= 1 GROUP BY ALL
 """
 
 VICTIMS_OF_YEAR_SQL = f"""

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.parsing import strict_int
+from blotter.functions.parsing import signed_int
 from blotter.operators.ranking import top_n_per_group
 
 TOP_MONTHS = 3
@@ -30,7 +30,7 @@ def monthly_counts_by_area(curated: DataFrame, date_col: str = "date_rptd") -> D
     return curated.groupBy(
         F.year(date_col).alias("year"),
         F.month(date_col).alias("month"),
-        strict_int("area").alias("area"),
+        signed_int("area").alias("area"),
     ).agg(F.count(F.lit(1)).alias("crime_total"))
 
 
@@ -103,10 +103,44 @@ def top_months_sql(spark: SparkSession, curated: DataFrame, n: int = TOP_MONTHS)
 def area_share_by_year(curated: DataFrame) -> DataFrame:
     """Each area's share of a year's readable rows (shares of a year sum to 1)."""
     counts = (
-        curated.select(F.year("date_rptd").alias("year"), strict_int("area").alias("area"))
+        curated.select(F.year("date_rptd").alias("year"), signed_int("area").alias("area"))
         .filter(F.col("year").isNotNull() & F.col("area").isNotNull())
         .groupBy("year", "area")
         .agg(F.count(F.lit(1)).alias("reports"))
     )
     year_total = F.sum("reports").over(Window.partitionBy("year"))
     return counts.withColumn("share", F.col("reports") / year_total)
+
+
+# A window over the counts ranks them; a second one looks up the same offence's
+# rank one calendar year before.
+OFFENCE_RANKS = """
+WITH offences AS (
+    SELECT area, year, crm_cd, count(*) AS crime_total,
+           count(*) / sum(count(*)) OVER (PARTITION BY area, year) AS share,
+           row_number() OVER (PARTITION BY area, year ORDER BY count(*) DESC, crm_cd) AS rank
+    FROM {view}
+    WHERE area IS NOT NULL AND year IS NOT NULL
+    GROUP BY area, year, crm_cd
+), followed AS (
+    SELECT *, max(rank) OVER (PARTITION BY area, crm_cd ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS previous_rank
+    FROM offences
+)
+SELECT area, year, rank, crm_cd, crime_total, share, previous_rank
+FROM followed WHERE rank <= {n}
+ORDER BY area, year, rank
+"""
+
+
+def offence_ranking_sql(spark: SparkSession, curated: DataFrame, n: int = 3) -> DataFrame:
+    """Each area's n most frequent offences per year and their ranks the year before, by one SQL statement.
+
+    Ties go to the smaller code; ``previous_rank`` is NULL for an offence
+    without reports in that area the year before.
+    """
+    view = f"reports_{uuid.uuid4().hex}"
+    curated.select(signed_int("area").alias("area"), F.year("date_rptd").alias("year"), "crm_cd").createTempView(view)
+    try:
+        return spark.sql(OFFENCE_RANKS.format(view=view, n=int(n)))
+    finally:
+        spark.catalog.dropTempView(view)

@@ -30,8 +30,12 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 def ingest_reports(spark: SparkSession, curated: DataFrame, path: str,
                    mode: str = "errorifexists") -> DataFrame:
-    """Write the curated table as Parquet at ``path`` and return it read back."""
-    write_table(curated.select(*REPORT_COLUMNS), path, mode)
+    """Write the curated table as Parquet at ``path`` and return it read back.
+
+    Files are of even size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    of shuffled rows each), however many tasks read the extracts.
+    """
+    write_table(curated.select(*REPORT_COLUMNS).hint("rebalance"), path, mode)
     return spark.read.parquet(path)
 
 
@@ -41,12 +45,12 @@ def write_by_report_year(spark: SparkSession, curated: DataFrame, path: str,
 
     Rows with an unreadable report date go to the NULL-year partition
     (``report_year=__HIVE_DEFAULT_PARTITION__``). A yearly report that
-    filters on ``report_year`` then reads only that folder. Rows are not
-    shuffled by year (that would put a whole year in one task); each task
-    sorts its own rows by year and writes one file per year it holds.
+    filters on ``report_year`` then reads only that folder. Rows are shuffled
+    by year and a large year is split into parts of even size, so the number of
+    files follows from the size of the years and not from the number of tasks.
     """
     tagged = curated.select(*REPORT_COLUMNS).withColumn(YEAR_PARTITION, F.year("date_rptd"))
-    write_table(tagged, path, mode, partition_by=YEAR_PARTITION)
+    write_table(tagged.hint("rebalance", YEAR_PARTITION), path, mode, partition_by=YEAR_PARTITION)
     return read_by_report_year(spark, path)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import descent_label, has_known_descent
+from blotter.functions.parsing import signed_int
 
 
 def descent_labels(curated: DataFrame) -> DataFrame:
@@ -27,10 +28,14 @@ def descent_by_year(curated: DataFrame) -> DataFrame:
     )
 
 
-def victim_age_by_descent(curated: DataFrame) -> DataFrame:
-    """Count, mean, min and max victim age per labelled descent (ages >= 1 only)."""
+def victim_age_by_descent(reports: DataFrame) -> DataFrame:
+    """Count, mean, min and max victim age per labelled descent (ages >= 1 only).
+
+    Takes reports as delivered, whose ages may carry a plus sign.
+    """
     return (
-        curated.filter(has_known_descent("vict_descent") & (F.col("vict_age") >= 1))
+        reports.withColumn("vict_age", signed_int("vict_age"))
+        .filter(has_known_descent("vict_descent") & (F.col("vict_age") >= 1))
         .groupBy(descent_label("vict_descent").alias("victim_descent"))
         .agg(
             F.count(F.lit(1)).alias("victims"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from blotter.jobs import approx as jobs
 from blotter.operators.frequent import frequent_items
 from blotter.plans import approx, distance
 from blotter.plans.curate import curated_reports
@@ -74,3 +75,23 @@ def test_frequent_items_under_pruning_pressure(spark):
             assert k in got and abs(got[k] - c) <= 0.001 * n
         if c < 0.003 * n:
             assert k not in got
+
+
+def test_spans_are_answered_from_stored_summaries(spark, odd, scratch):
+    reports = curated_reports(spark, odd)
+    found = jobs.distinct_reports_over_spans(spark, odd, f"{scratch}/summaries").collect()
+    rows = reports.selectExpr("cast(area as int) as area", "trunc(date_rptd, 'month') as month", "dr_no").dropna(subset=["area", "month"])
+    numbers = [tuple(r) for r in rows.distinct().collect()]
+    months = sorted({m for _, m, _ in numbers})
+    span = {(r.from_month, r.to_month) for r in found}
+    assert min(a for a, _ in span) == months[0] and max(b for _, b in span) == months[-1]
+    assert all((b.year - a.year) * 12 + b.month - a.month == 11 for a, b in span)
+    first, last = months[0], months[-1]
+    assert len(span) == (last.year - first.year) * 12 + last.month - first.month - 10
+    for r in found[::17]:
+        exact = len({n for area, m, n in numbers if r.from_month <= m <= r.to_month and r.area in (None, area)})
+        assert abs(r.distinct_reports - exact) <= max(1, 0.05 * exact)
+    chosen = approx.distinct_reports_over_spans(spark.read.parquet(f"{scratch}/summaries"), [(first, first), (first, last)])
+    whole = {r.to_month: r.distinct_reports for r in chosen.where("area is null").collect()}
+    assert abs(whole[last] - len({n for *_, n in numbers})) <= 0.05 * whole[last] and set(whole) == {first, last}
+    assert approx.distinct_reports_over_spans(spark.read.parquet(f"{scratch}/summaries").limit(0)).count() == 0

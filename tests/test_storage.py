@@ -16,6 +16,7 @@ from blotter.schema import RAW_REPORT_SCHEMA, REPORT_COLUMNS
 from blotter.sources.extracts import ExtractLayoutError, union_by_position
 from blotter.sources.tables import read_extracts
 from blotter.jobs import dayparts, quality
+from blotter.jobs import storage as jobs
 from blotter.operators.sites import all_station_pairs, assign_stations
 from blotter.sources.csv import read_csv, write_csv
 from conftest import rows_of, same_rows
@@ -126,3 +127,14 @@ def test_every_station_pairs_whatever_their_number(spark):
     st = spark.range(20_001).selectExpr("'D' AS division", "cast(id AS string) AS prec", "'-119.1' AS x", "'35.5' AS y")
     facts = spark.createDataFrame([("a", 35.4, -119.2)], "dr_no string, lat double, lon double")
     assert all_station_pairs(facts, st).count() == 20_001
+
+
+def test_a_second_run_replaces_the_first_and_files_follow_size(spark, small, scratch):
+    reports = curated_reports(spark, small)
+    storage.write_by_report_year(spark, reports.repartition(40), f"{scratch}/table")
+    files = storage.read_by_report_year(spark, f"{scratch}/table").select("report_year", F.input_file_name().alias("file")).distinct()
+    assert {n for _, n in files.groupBy("report_year").count().collect()} == {1}
+    found = [jobs.curated_reports_by_year(spark, small, f"{scratch}/table", "overwrite") for _ in range(2)]
+    assert sum(r.rows for r in found[1].collect()) == reports.count()
+    jobs.ingest_reports(spark, small, f"{scratch}/curated")
+    assert jobs.ingest_reports(spark, small, f"{scratch}/curated", "overwrite").count() == reports.count()
