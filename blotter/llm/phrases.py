@@ -67,7 +67,14 @@ class Index:
 
     def __init__(self, words: np.ndarray, depth: int) -> None:
         self.depth = depth
-        self.suffixes = np.lexsort([np.roll(words, -i) for i in reversed(range(depth))])
+        ahead, kinds = [np.roll(words, -i) for i in range(depth)], int(words.max(initial=0)) + 1
+        if kinds**depth < 1 << 63:  # one number for the words that decide the order
+            code = ahead[0].astype(np.int64)
+            for word in ahead[1:]:
+                code = code * kinds + word
+            self.suffixes = np.argsort(code)
+        else:
+            self.suffixes = np.lexsort(ahead[::-1])
         self.first = words[self.suffixes]
         #: For each suffix, the place in the order of the suffix that starts one word later.
         self.later = np.argsort(np.roll(words, 1)[self.suffixes], kind="stable")

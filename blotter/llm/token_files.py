@@ -50,6 +50,7 @@ CACHED_PIECES = 1_300_000
 PIECES_AT_ONCE = 100
 #: Longer pieces are encoded each time, so the cache stays within some hundred megabytes.
 CACHED_CHARACTERS = 64
+_ENDS = ".,;:!?"
 
 _MAGIC = b"TOKENS02"
 #: Marks shards whose footer begins with the index's place, as every document has a key.
@@ -91,6 +92,7 @@ class Encoder(dict):
         for string, i in self.tokenizer.get_vocab().items():
             self.starts[i] = string.startswith("Ġ")
         self.cut = re.compile(r" (?=\S)").split
+        self.ends = {end: self.whole(end) for end in _ENDS}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
@@ -99,9 +101,11 @@ class Encoder(dict):
         return self.whole(" " + piece)
 
     def learn(self, pieces: set[str]) -> None:
+        # Letters never merge with the mark that ends them.
+        ended = [piece for piece in pieces if piece[-1] in _ENDS and len(piece) <= CACHED_CHARACTERS and piece[:-1].isalpha()]
         plain = []
-        for piece in [piece for piece in pieces if piece not in self]:
-            if len(piece) > CACHED_CHARACTERS:
+        for piece in pieces.difference(ended) | {piece[:-1] for piece in ended}:
+            if len(piece) > CACHED_CHARACTERS or piece in self:
                 continue
             if " " in piece:
                 self[piece] = self.whole(" " + piece)
@@ -113,6 +117,7 @@ class Encoder(dict):
             ends = (np.flatnonzero(self.starts[np.frombuffer(ids, "<u4")]) * 4).tolist()
             ends.append(len(ids))
             self.update(zip(part, map(ids.__getitem__, map(slice, ends, ends[1:]))))
+        self.update({piece: self[piece[:-1]] + self.ends[piece[-1]] for piece in ended})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the library gives them without special tokens added."""
