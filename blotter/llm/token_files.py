@@ -26,11 +26,10 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import compress
-from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -50,7 +49,6 @@ CACHED_PIECES = 1_300_000
 PIECES_AT_ONCE = 100
 #: Longer pieces are encoded each time, so the cache stays within some hundred megabytes.
 CACHED_CHARACTERS = 64
-_ENDS = ".,;:!?"
 
 _MAGIC = b"TOKENS02"
 #: Marks shards whose footer begins with the index's place, as every document has a key.
@@ -76,8 +74,9 @@ class Encoder(dict):
     """The ``tokenizers`` library behind a cache of pieces.
 
     A byte-level vocabulary never merges across a space that a visible
-    character follows, so texts are cut there and only pieces not seen before
-    are encoded, many in one call.
+    character follows, so texts are cut there. Arrow finds the distinct pieces
+    of many texts and puts their ids in place; only pieces not seen before are
+    encoded, many in one call.
     """
 
     def __init__(self, spec: str):
@@ -92,55 +91,62 @@ class Encoder(dict):
         for string, i in self.tokenizer.get_vocab().items():
             self.starts[i] = string.startswith("Ġ")
         self.cut = re.compile(r" (?=\S)").split
-        self.ends = {end: self.whole(end) for end in _ENDS}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        return self.whole(" " + piece)
-
-    def learn(self, pieces: set[str]) -> None:
-        # Letters never merge with the mark that ends them.
-        ended = [piece for piece in pieces if piece[-1] in _ENDS and len(piece) <= CACHED_CHARACTERS and piece[:-1].isalpha()]
-        plain = []
-        for piece in pieces.difference(ended) | {piece[:-1] for piece in ended}:
-            if len(piece) > CACHED_CHARACTERS or piece in self:
-                continue
-            if " " in piece:
-                self[piece] = self.whole(" " + piece)
-            else:
-                plain.append(piece)
-        for i in range(0, len(plain), PIECES_AT_ONCE):
-            part = plain[i : i + PIECES_AT_ONCE]
+        ids = self.whole(" " + piece)
+        if len(piece) <= CACHED_CHARACTERS:
+            self[piece] = ids
+        return ids
+
+    def learn(self, pieces: list[str]) -> None:
+        """Keep the ids of new pieces without a space."""
+        for i in range(0, len(pieces), PIECES_AT_ONCE):
+            part = pieces[i : i + PIECES_AT_ONCE]
             ids = self.whole(" " + " ".join(part))
             ends = (np.flatnonzero(self.starts[np.frombuffer(ids, "<u4")]) * 4).tolist()
             ends.append(len(ids))
             self.update(zip(part, map(ids.__getitem__, map(slice, ends, ends[1:]))))
-        self.update({piece: self[piece[:-1]] + self.ends[piece[-1]] for piece in ended})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as the library gives them without special tokens added."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, as the library gives them without special tokens added; null counts as empty."""
         if len(self) > CACHED_PIECES:
             self.clear()
-        split, missing = [], set()
-        for text in texts:
-            # A text that holds a special token is one piece.
-            first, *pieces = [text] if any(s in text for s in self.special) else text.split(" ")
-            ids = list(map(self.get, pieces))
-            new = set(compress(pieces, map(not_, ids)))
-            if any(not piece or piece[0].isspace() for piece in new):  # cut before white space
-                first, *pieces = self.cut(text)
-                ids = list(map(self.get, pieces))
-                new = set(compress(pieces, map(not_, ids)))
-            missing |= new
-            split.append((self.whole(first), ids, list(compress(pieces, map(not_, ids)))))
-        self.learn(missing)
-        return [first + b"".join(self._filled(ids, late)) for first, ids, late in split]
-
-    def _filled(self, ids: list[bytes | None], late: list[str]) -> list[bytes]:
-        learned = map(self.__getitem__, late)
-        return [known or next(learned) for known in ids] if late else ids
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        bounds = np.asarray(split.offsets) - split.offsets[0].as_py()
+        distinct = split.flatten().dictionary_encode()
+        pieces = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.get, pieces))
+        new = [piece for piece, known in zip(pieces, ids) if known is None]
+        # A space before white space is no place to cut.
+        uncut = {piece for piece in new if not piece or piece[0].isspace()}
+        self.learn([piece for piece in new if len(piece) <= CACHED_CHARACTERS and piece not in uncut])
+        learned = iter([b"" if piece in uncut else self[piece] for piece in new])
+        ids = [next(learned) if known is None else known for known in ids]
+
+        # A text's first piece has no space before it.
+        places = np.array(distinct.indices, np.int64)
+        firsts = bounds[:-1]
+        first = [pieces[i] for i in places[firsts]]
+        places[firsts] = np.arange(len(pieces), len(pieces) + len(first))
+        values = pa.array(ids + [self.whole(piece) for piece in first], pa.large_binary())
+        joined = values.take(pa.array(places))
+        raw = memoryview(joined.buffers()[2] or b"")
+        ends = np.frombuffer(joined.buffers()[1], "<i8")[bounds].tolist()
+        found = [bytes(raw[a:b]) for a, b in zip(ends, ends[1:])]
+
+        if uncut:
+            odd = np.array([piece in uncut for piece in pieces] + [False] * len(first))[places]
+            for i in np.unique(np.searchsorted(bounds, np.flatnonzero(odd), "right") - 1).tolist():
+                start, *rest = self.cut(texts[i].as_py())
+                found[i] = self.whole(start) + b"".join(map(self.__getitem__, rest))
+        for special in self.special:  # such a text is one piece
+            for i in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)).tolist():
+                found[i] = self.whole(texts[i].as_py())
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -153,8 +159,8 @@ def _encoded(batches: Iterable[pa.RecordBatch], spec: str, end: bytes) -> Iterat
     known = encoder(spec)
     for batch in batches:
         for i in range(0, batch.num_rows, 256):
-            keys, texts = (c.to_pylist() for c in batch.slice(i, 256).columns)
-            for key, ids in zip(keys, known.encode([t or "" for t in texts])):
+            keys, texts = batch.slice(i, 256).columns
+            for key, ids in zip(keys.to_pylist(), known.encode(texts)):
                 yield key, ids + end
 
 

@@ -5,6 +5,7 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from blotter.llm import bpe, token_files, word_ids
@@ -100,5 +101,5 @@ def test_long_pieces_are_encoded_but_not_kept():
         encoder = token_files.Encoder(file.read())
     texts = ["a " + "xyz" * 1000 + " b", "a " + "xyz" * 1000 + "\t" * 90 + " b"]
     library = Tokenizer.from_file(BYTES)
-    assert encoder.encode(texts) == [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in library.encode_batch(texts)]
+    assert encoder.encode(pa.array(texts)) == [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in library.encode_batch(texts)]
     assert max(map(len, encoder)) <= token_files.CACHED_CHARACTERS
