@@ -8,7 +8,7 @@ from blotter.jobs._sql import ALL_PAIRS, ASSIGNED_PAIRS
 from blotter.jobs.dayparts import STREET_DAY_PARTS_BY_YEAR_SQL
 from blotter.jobs.months import TOP_MONTHS_SQL
 from blotter.jobs.victims import DESCENT_HIGH_INCOME_SQL, DESCENT_LOW_INCOME_SQL
-from blotter.plans import forecast, storage
+from blotter.plans import forecast, shifts, storage
 from blotter.plans.curate import curated_reports
 from blotter.plans.yearly import report_set
 from blotter.sources.tables import read_revgeo, read_stations, read_zip_income
@@ -34,6 +34,11 @@ def monthly_forecast_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.monthly_forecast_by_area(curated_reports(spark, folder))
 
 
+def level_shifts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of months at one level per area; a new run may mean redrawn borders or new recording rules."""
+    return shifts.level_shifts_by_area(curated_reports(spark, folder))
+
+
 YEARLY_REPORT_SET_SQL = f"""
 SELECT 'month' AS section, CAST(month AS VARCHAR) AS label, crime_total AS reports, CAST(NULL AS DOUBLE) AS mean_km
 FROM ({TOP_MONTHS_SQL}) WHERE year = 2015
