@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.llm.arrow import batches_of
-from blotter.llm.shards import Offer, exchange, from_planes, planes, ranges_for, runs_of_text, with_answers
+from blotter.llm.shards import SHARD_FILES, Offer, exchange, from_planes, planes, ranges_for, runs_of_text, with_answers
 from blotter.llm.words import word_hashes
 from blotter.workspace import fresh_folder
 
@@ -124,7 +124,7 @@ def _counted_shards(docs: DataFrame, key: str, text: str, part: str) -> DataFram
         shards = ((uuid.uuid4().hex, table["text"].nbytes, *count_terms(table)) for table in runs_of_text(batches, SHARD_BYTES))
         yield from batches_of(shards, to_arrow_schema(local))
 
-    source.mapInArrow(count, local).write.parquet(folder)
+    source.mapInArrow(count, local).write.options(**SHARD_FILES).parquet(folder)
     shards = docs.sparkSession.read.parquet(folder)
     found = exchange(shards, ranges_for(shards, RANGE_BYTES), offer_words, lambda entries, place: place, "words")
     return with_answers(shards, found, "found").select("rows", "starts", "terms", "counts", "words", "found")

@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 SHARD_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 
+#: A shard has megabytes, and Parquet holds up to a hundred rows of a file before it looks at their size. So
+#: each shard gets a file of its own: else a task would hold all its shards at once.
+SHARD_FILES = {"maxRecordsPerFile": 1}
+
 #: (hashes in ascending order without repeats, a number for each)
 Offer = tuple[np.ndarray, np.ndarray]
 
@@ -80,7 +84,7 @@ def write_shards(docs: DataFrame, text: str, folder: str, *also: str, limit: int
                 names=["shard", "size", "rows", "texts"],
             )
 
-    rows.mapInArrow(pack, f"shard string, size long, rows array<{kind}>, texts binary").write.parquet(folder)
+    rows.mapInArrow(pack, f"shard string, size long, rows array<{kind}>, texts binary").write.options(**SHARD_FILES).parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 

@@ -72,3 +72,15 @@ def test_word_numbers_hold_for_the_whole_corpus(spark, monkeypatch):
             for word in set(words):
                 numbers.setdefault(word, set(entries)).intersection_update(entries)
     assert len(numbers["same"]) == 1 and all(numbers.values())
+
+
+def test_each_shard_has_a_file_of_its_own(spark, monkeypatch, scratch):
+    monkeypatch.setattr(audit, "SHARD_BYTES", 100)
+    monkeypatch.setattr(audit, "fresh_folder", lambda *_: f"{scratch}/matrix")
+    docs = spark.createDataFrame([(i, "one two three", "en") for i in range(400)], "doc_id long, text string, lang string").coalesce(1)
+    audit.term_matrix(docs)
+    shards.write_shards(docs, "text", f"{scratch}/texts", "doc_id", limit=100)
+    for name in ("matrix", "texts"):
+        files = spark.read.parquet(f"{scratch}/{name}").groupBy("_metadata.file_path").count()
+        assert {row["count"] for row in files.collect()} == {1}
+        assert files.count() > 1
