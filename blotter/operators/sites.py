@@ -280,7 +280,8 @@ def nearest_by_grid(
     best candidate is nearer than any station beyond those cells can be, or
     once they hold every station; for the others the cells grow by ``growth``.
     Each round's points are checkpointed, so lineage stays short and a lost
-    executor only repeats one round. Adds prec, division, distance_km to each
+    executor only repeats one round. Both tables may be large, so the joins merge
+    sorted sides and none passes through the driver as a broadcast. Adds prec, division, distance_km to each
     row of ``facts`` with a usable point, one row per tied station.
     """
     ex, ey, ez = ecef(F.col("station_lat"), F.col("station_lon"))
@@ -315,7 +316,7 @@ def nearest_by_grid(
             .withColumns({"ci": cell("lat") + F.col("di"), "cj": cell("lon") + F.col("dj")})
         )
         held = sites.withColumns({"ci": cell("station_lat"), "cj": cell("station_lon")})
-        cand = probes.join(held, ["ci", "cj"]).select(
+        cand = probes.join(held.hint("merge"), ["ci", "cj"]).select(
             "lat", "lon", "prec", "division",
             distance_from_chord(
                 chord_squared(_point(), (F.col("ex"), F.col("ey"), F.col("ez"))),
@@ -330,17 +331,17 @@ def nearest_by_grid(
         # Near the date line, stations beyond it may be closer than the cells tell.
         bound = F.when(F.abs(F.col("lon")) + F.lit(2 * cell_deg) < 180.0,
                        _outside_bound(F.col("lat"), cell_deg)).otherwise(F.lit(0.0))
-        status = pending.join(best, ["lat", "lon"], "left").withColumn(
+        status = pending.join(best.hint("merge"), ["lat", "lon"], "left").withColumn(
             # A point with no candidate yet has a NULL best: not done.
             "_done", whole | F.coalesce(F.col("best_km") + F.lit(slack_km) < bound * F.lit(1.0 - 1e-9), F.lit(False))
         ).checkpoint()
         done = status.filter("_done").select("lat", "lon", "best_km")
-        settled = cand.join(done, ["lat", "lon"]).filter(F.col("distance_km") <= F.col("best_km") + F.lit(slack_km)).drop("best_km")
+        settled = cand.join(done.hint("merge"), ["lat", "lon"]).filter(F.col("distance_km") <= F.col("best_km") + F.lit(slack_km)).drop("best_km")
         nearest = settled if nearest is None else nearest.unionByName(settled)
         pending = status.filter(~F.col("_done")).drop("best_km", "_done")
         cell_deg *= growth
     return facts.join(
-        nearest.withColumnsRenamed({"lat": "_nlat", "lon": "_nlon"}),
+        nearest.withColumnsRenamed({"lat": "_nlat", "lon": "_nlon"}).hint("merge"),
         (F.col(lat) == F.col("_nlat")) & (F.col(lon) == F.col("_nlon")),
     ).select(*facts.columns, "prec", "division", "distance_km")
 

@@ -70,6 +70,11 @@ def test_points_take_the_smallest_of_equally_near_zips(spark):
     assert all(r[2] is None for r in rows_of(complete_zip_lookup(reports, listed.limit(0))))
 
 
+def test_zip_search_broadcasts_no_points(spark, small):
+    found = complete_zip_lookup(curated_reports(spark, small), read_revgeo(spark, small))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecasts_beat_last_year_and_do_not_look_ahead(spark, odd):
     cur = curated_reports(spark, odd)
     got = monthly_forecast_by_area(cur)
